@@ -24,6 +24,7 @@ _OUTCOME_SCHEMA = T.StructType(
         *[T.StructField(name, T.StringType()) for name in LOG_FIELDS],
         T.StructField("reject_reason", T.StringType()),
         T.StructField("day", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -41,18 +42,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def land(decoded: DataFrame, root: str) -> None:
-    """Write valid lines to ``root/outcome=landed`` and rejects to ``root/outcome=quarantine``.
+def outcome_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded lines shaped for the landing layout, with ``outcome`` and ``day``.
 
-    ``decoded`` is the output of :func:`decode_log` over all 21 fields.  One
-    job parses and writes every line once: the outcome and the day are
-    partition columns, so landed rows are laid out by day (the first 8
-    characters of the request id) and the quarantine keeps the raw line and its
-    reason.  The write replaces ``root`` as a whole, so a rerun after a stop
-    lands each input row once per occurrence.
+    Valid lines keep their 21 fields and the day (first 8 characters of the
+    request id); rejected lines keep the raw line and the reason.
     """
     valid = F.col("reject_reason").isNull()
-    rows = decoded.select(
+    return decoded.select(
         "source_file",
         "line_no",
         "received_at",
@@ -62,7 +59,34 @@ def land(decoded: DataFrame, root: str) -> None:
         F.when(valid, F.lit(LANDED)).otherwise(F.lit(QUARANTINE)).alias("outcome"),
         F.when(valid, F.substring("requestId", 1, 8)).alias("day"),
     )
-    rows.write.mode("overwrite").partitionBy("outcome", "day").parquet(root)
+
+
+def land(decoded: DataFrame, root: str) -> None:
+    """Write valid lines to ``root/outcome=landed`` and rejects to ``root/outcome=quarantine``.
+
+    ``decoded`` is the output of :func:`decode_log` over all 21 fields.  One
+    job parses and writes every line once: the outcome and the day are
+    partition columns, so landed rows are laid out by day and the quarantine
+    keeps the raw line and its reason.  The write replaces ``root`` as a
+    whole, so a rerun after a stop lands each input row once per occurrence.
+    """
+    outcome_rows(decoded).write.mode("overwrite").partitionBy("outcome", "day").parquet(root)
+
+
+def land_batch(decoded: DataFrame, root: str, batch_id: int) -> None:
+    """Land one micro-batch under ``root``, replacing only that batch's partitions.
+
+    The batch id is the innermost partition column and the write overwrites
+    partitions dynamically, so replaying a batch after a failure rewrites
+    exactly the files it wrote before and nothing else.
+    """
+    rows = outcome_rows(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("outcome", "day", "batch_id")
+        .parquet(root)
+    )
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
