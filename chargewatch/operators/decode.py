@@ -63,6 +63,24 @@ def reject_reason(min_request_id_len: int = DAY_LEN) -> Column:
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a narrow batch of lines over every core before parsing.
+
+    JSON parsing is the dominant cost of every report.  A scan of a few large
+    Parquet row groups yields fewer input partitions than the cluster has
+    cores; those lines are then dealt round-robin to as many partitions as
+    the cluster's default parallelism.  A scan of a large log already has far
+    more partitions than cores and is returned unchanged, so no shuffle is
+    added at scale.  Streams are returned unchanged.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DAY_LEN) -> DataFrame:
     """Parse the ``line`` column once and add the fields, ``is_object`` and ``reject_reason``.
 
@@ -76,7 +94,7 @@ def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DA
     """
     names = _ordered_fields(fields)
     schema = log_schema(names)
-    parsed = lines.select(
+    parsed = spread_lines(lines).select(
         "*",
         F.inline(F.array(F.from_json(F.col("line"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))),
     )

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from chargewatch.functions.expressions import whitespace_tokens
 from chargewatch.functions.schema import UNKNOWN_PROVINCE
 
-# The province list is a hand-kept file of a few dozen lines.  A dimension up
-# to this many codes is broadcast to every task; a larger one is joined with a
-# shuffle instead, so the broadcast never grows with the data.
-MAX_BROADCAST_CODES = 100_000
-
 
 def province_dimension(lines: DataFrame) -> DataFrame:
     """One ``(province_code, province)`` row per code from numbered text lines.
@@ -39,28 +34,21 @@ def province_dimension(lines: DataFrame) -> DataFrame:
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_province(
-    df: DataFrame,
-    dimension: DataFrame,
-    code_col: str = "province_code",
-    max_broadcast_rows: int = MAX_BROADCAST_CODES,
-) -> DataFrame:
+def attach_province(df: DataFrame, dimension: DataFrame, code_col: str = "province_code") -> DataFrame:
     """Add ``province``: the dimension's name for the exact code text, else ``未知``.
 
     A many-to-one left join, so the row count never changes.  Absent and empty
     codes, and codes that differ from a listed code only in white space or
-    case, are unknown.  The dimension is broadcast after its size is checked;
-    otherwise adaptive execution plans a shuffle join and splits a hot code's
-    partition.
+    case, are unknown.
+
+    The join carries no broadcast hint.  Spark broadcasts the dimension only
+    when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+    and adaptive execution re-checks the actual size after the dimension's
+    aggregation; a larger dimension is joined with a shuffle, where adaptive
+    skew handling splits a hot code's partition.  The province list is a few
+    dozen lines, so in practice every task gets it as a hash map.
     """
     dim = dimension.select(F.col("province_code").alias("_dim_code"), F.col("province").alias("_dim_name"))
-    if fits_broadcast(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
     joined = df.join(dim, df[code_col] == dim["_dim_code"], "left")
     return joined.withColumn("province", F.coalesce(F.col("_dim_name"), F.lit(UNKNOWN_PROVINCE))).drop(
         "_dim_code", "_dim_name"
@@ -70,6 +58,4 @@ def attach_province(
 def unresolved_codes(df: DataFrame, dimension: DataFrame, code_col: str = "province_code") -> DataFrame:
     """Rows of ``df`` whose code the dimension does not list (null codes included)."""
     codes = dimension.select(F.col("province_code").alias("_dim_code"))
-    if fits_broadcast(codes, MAX_BROADCAST_CODES):
-        codes = F.broadcast(codes)
     return df.join(codes, df[code_col] == codes["_dim_code"], "left_anti")

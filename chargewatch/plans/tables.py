@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargewatch.functions.schema import BOARD_KEY, BOARD_SCHEMA, LOG_FIELDS
+from chargewatch.functions.schema import BOARD_KEY, BOARD_SCHEMA, LOG_FIELDS, REPORT_FIELDS
 from chargewatch.operators.board import board_rows
 from chargewatch.operators.decode import decode_log
+from chargewatch.operators.provinces import province_dimension
 from chargewatch.plans import reports
 from chargewatch.session import scratch_path
-from chargewatch.sinks.files import land, read_landed, read_lines, read_quarantine, write_lines
+from chargewatch.sinks.files import land, quarantine, read_landed, read_lines, read_table, write_lines
 from chargewatch.sinks.serving import ServingTable
 from chargewatch.sources.readers import read_board, read_landed_log, read_province_lines, table_path
 
@@ -46,8 +47,6 @@ def recharge_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province list as one name per code; the later line wins."""
-    from chargewatch.operators.provinces import province_dimension
-
     return province_dimension(_provinces(spark, data_dir))
 
 
@@ -173,10 +172,10 @@ def recharge_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recharge_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the log and return the quarantine: rejected lines with raw text and reason."""
-    root = scratch_path(spark, "landing")
-    land(decode_log(_log(spark, data_dir), LOG_FIELDS), root)
-    return read_quarantine(spark, root)
+    """Write the rejected lines to a quarantine table and return it."""
+    path = scratch_path(spark, "quarantine")
+    quarantine(decode_log(_log(spark, data_dir), REPORT_FIELDS), path)
+    return read_table(spark, path)
 
 
 def failure_report_lines(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

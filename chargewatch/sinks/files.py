@@ -89,6 +89,16 @@ def land_batch(decoded: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
+def quarantine(decoded: DataFrame, path: str) -> None:
+    """Write only the rejected lines (raw text, reason, origin) to a quarantine table at ``path``."""
+    rejected = decoded.where(F.col("reject_reason").isNotNull())
+    rejected.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed table under ``root`` (partitioned by ``day``)."""
     path = f"{root.rstrip('/')}/outcome={LANDED}"
