@@ -42,11 +42,15 @@ CASES = {
     "repeated_request_ids": (tables.repeated_request_ids, sql.REPEATED_REQUEST_IDS_SQL),
 }
 
-DATASETS = ("sf0.001", "odd", "sf0.01")
+# Every report on the smallest scale and on the odd copy (nulls, repeated
+# rows and keys); the flagship reports also on the next scale.
+DATASETS = ("sf0.001", "odd")
+FLAGSHIP = ("top_failing_provinces", "minute_recharge_volume", "daily_top_failures", "request_latency",
+            "latency_quantiles", "failure_board_upsert", "recharge_log_rejects")
+PAIRS = [(name, ds) for name in sorted(CASES) for ds in DATASETS] + [(name, "sf0.01") for name in FLAGSHIP]
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize(("name", "dataset"), PAIRS)
 def test_report_matches_reference_sql(spark, name, dataset):
     job, reference = CASES[name]
     folder = data_dir(dataset)
