@@ -24,6 +24,55 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ---------------------------------------------------------------- SQL text
+# The same rules as Spark SQL expression text over column names.  A whole
+# expression then costs one call into the JVM to build, which matters for the
+# long CASE expressions every report evaluates.
+
+def sql_is_request(service: str) -> str:
+    return f"lower({service}) = '{REQUEST_SERVICE.lower()}'"
+
+
+def sql_is_success(result: str) -> str:
+    return f"coalesce({result} = '{SUCCESS_CODE}', false)"
+
+
+def sql_trimmed(text: str) -> str:
+    return f"regexp_replace({text}, '^\\\\s+|\\\\s+$', '')"
+
+
+def sql_is_numeric_text(text: str) -> str:
+    pattern = _NUMERIC_TEXT.replace("\\", "\\\\")
+    return f"coalesce({sql_trimmed(text)} RLIKE '{pattern}', false)"
+
+
+def sql_fee_amount(fee: str) -> str:
+    return f"CASE WHEN {sql_is_numeric_text(fee)} THEN try_cast({sql_trimmed(fee)} AS {AMOUNT_TYPE}) END"
+
+
+def sql_prefix_bucket(text: str, length: int) -> str:
+    return f"CASE WHEN char_length({text}) >= {length} THEN substring({text}, 1, {length}) END"
+
+
+def sql_rate_basis_points(numerator: str, denominator: str) -> str:
+    return f"(CAST({numerator} AS BIGINT) * 20000 + {denominator}) div (CAST({denominator} AS BIGINT) * 2)"
+
+
+def _sql_fixed_point(units: str, scale: int) -> str:
+    base = 10**scale
+    return f"concat(CAST(({units}) div {base} AS STRING), '.', lpad(CAST(pmod({units}, {base}) AS STRING), {scale}, '0'))"
+
+
+def sql_rate_text(numerator: str, denominator: str) -> str:
+    """SQL text of :func:`rate_text`."""
+    return _sql_fixed_point(sql_rate_basis_points(numerator, denominator), 4)
+
+
+def sql_percent_text(numerator: str, denominator: str) -> str:
+    """SQL text of :func:`percent_text_from_rate`."""
+    return f"concat({_sql_fixed_point(sql_rate_basis_points(numerator, denominator), 2)}, '%')"
+
+
 # ---------------------------------------------------------------- predicates
 
 def is_request(service) -> Column:

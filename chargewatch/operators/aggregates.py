@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import money, money_text, percent_text_from_rate, rate_text
+from chargewatch.functions.expressions import money, money_text, sql_percent_text, sql_rate_text
 
 
 def request_measures(named: DataFrame, keys) -> DataFrame:
@@ -29,13 +29,12 @@ def request_measures(named: DataFrame, keys) -> DataFrame:
 
 def with_failure_figures(measures: DataFrame) -> DataFrame:
     """Add ``fail_count``, four-decimal ``fail_rate`` and ``fail_percent`` labels."""
-    fail = F.col("requests") - F.col("successes")
-    return measures.withColumns(
-        {
-            "fail_count": fail,
-            "fail_rate": rate_text(fail, F.col("requests")),
-            "fail_percent": percent_text_from_rate(fail, F.col("requests")),
-        }
+    fail = "(requests - successes)"
+    return measures.selectExpr(
+        "*",
+        f"{fail} AS fail_count",
+        f"{sql_rate_text(fail, 'requests')} AS fail_rate",
+        f"{sql_percent_text(fail, 'requests')} AS fail_percent",
     )
 
 

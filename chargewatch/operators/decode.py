@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import is_numeric_text, is_request, is_success
+from chargewatch.functions.expressions import sql_is_numeric_text, sql_is_request, sql_is_success
 from chargewatch.functions.schema import (
     CORRUPT_COLUMN,
     DAY_LEN,
@@ -45,22 +45,27 @@ def _ordered_fields(fields) -> list[str]:
     return [name for name in LOG_FIELDS if name in wanted]
 
 
+def reject_reason_sql(min_request_id_len: int = DAY_LEN) -> str:
+    """SQL text of the first reject reason of a decoded line, null when it is usable.
+
+    A CASE takes the first branch whose condition is true; a null condition
+    (for example the service test on a missing ``serviceName``) is not true.
+    """
+    request = sql_is_request("serviceName")
+    return f"""CASE
+      WHEN {CORRUPT_COLUMN} IS NOT NULL THEN '{MALFORMED_JSON}'
+      WHEN serviceName IS NULL THEN '{MISSING_SERVICE}'
+      WHEN {request} AND bussinessRst IS NULL THEN '{MISSING_RESULT}'
+      WHEN {request} AND {sql_is_success("bussinessRst")} AND NOT {sql_is_numeric_text("chargefee")}
+        THEN '{INVALID_FEE}'
+      WHEN {request} AND (requestId IS NULL OR char_length(requestId) < {int(min_request_id_len)})
+        THEN '{INVALID_REQUEST_ID}'
+    END"""
+
+
 def reject_reason(min_request_id_len: int = DAY_LEN) -> Column:
-    """The first reject reason of a decoded line, or null when it is usable."""
-    service = F.col("serviceName")
-    result = F.col("bussinessRst")
-    request_id = F.col("requestId")
-    request = F.coalesce(is_request(service), F.lit(False))
-    return (
-        F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.lit(MALFORMED_JSON))
-        .when(service.isNull(), F.lit(MISSING_SERVICE))
-        .when(request & result.isNull(), F.lit(MISSING_RESULT))
-        .when(request & is_success(result) & ~is_numeric_text("chargefee"), F.lit(INVALID_FEE))
-        .when(
-            request & (request_id.isNull() | (F.length(request_id) < min_request_id_len)),
-            F.lit(INVALID_REQUEST_ID),
-        )
-    )
+    """The first reject reason of a decoded line as a column."""
+    return F.expr(reject_reason_sql(min_request_id_len))
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
@@ -98,16 +103,11 @@ def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DA
         "*",
         F.inline(F.array(F.from_json(F.col("line"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))),
     )
-    corrupt = F.col(CORRUPT_COLUMN).isNotNull()
-    field_cols = [F.when(~corrupt, F.col(name)).alias(name) for name in names]
-    passthrough = [c for c in lines.columns if c not in names]
-    is_object = (~corrupt) & F.coalesce(F.col("line").rlike(r"\S"), F.lit(False))
-    return parsed.select(
-        *passthrough,
-        *field_cols,
-        is_object.alias(IS_OBJECT),
-        reject_reason(min_request_id_len).alias("reject_reason"),
-    )
+    passthrough = [f"`{c}`" for c in lines.columns if c not in names]
+    fields = [f"CASE WHEN {CORRUPT_COLUMN} IS NULL THEN {name} END AS {name}" for name in names]
+    is_object = f"{CORRUPT_COLUMN} IS NULL AND coalesce(line RLIKE '\\\\S', false) AS {IS_OBJECT}"
+    reason = f"{reject_reason_sql(min_request_id_len)} AS reject_reason"
+    return parsed.selectExpr(*passthrough, *fields, is_object, reason)
 
 
 def require_valid(decoded: DataFrame) -> DataFrame:

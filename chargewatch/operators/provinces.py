@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import whitespace_tokens
 from chargewatch.functions.schema import UNKNOWN_PROVINCE
 
 
@@ -21,16 +20,15 @@ def province_dimension(lines: DataFrame) -> DataFrame:
     The single-token check sits inside the code expression itself, so any
     query that uses the dimension evaluates it.
     """
-    tokens = whitespace_tokens("line")
-    n_tokens = F.coalesce(F.size(tokens), F.lit(0))
-    single = F.raise_error(
-        F.concat(F.lit("province list line "), F.col("line_no").cast("string"), F.lit(" has no name"))
+    tokens = lines.selectExpr("line_no", "coalesce(regexp_extract_all(line, '\\\\S+', 0), array()) AS tokens")
+    code = F.expr(
+        "CASE WHEN size(tokens) < 2 THEN CAST(raise_error(concat('province list line ', CAST(line_no AS STRING), "
+        "' has no name')) AS STRING) ELSE tokens[0] END"
     )
-    code = F.when(n_tokens < 2, single.cast("string")).otherwise(F.get(tokens, 0))
     return (
-        lines.where(n_tokens > 0)
+        tokens.where("size(tokens) > 0")
         .groupBy(code.alias("province_code"))
-        .agg(F.max_by(F.get(tokens, 1), F.col("line_no")).alias("province"))
+        .agg(F.expr("max_by(tokens[1], line_no)").alias("province"))
     )
 
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import AMOUNT_TYPE, fee_amount, is_request, is_success, prefix_bucket
+from chargewatch.functions.expressions import (
+    AMOUNT_TYPE,
+    sql_fee_amount,
+    sql_is_request,
+    sql_is_success,
+    sql_prefix_bucket,
+)
 from chargewatch.functions.schema import DAY_LEN, HOUR_LEN, MINUTE_LEN
 
 
@@ -22,17 +28,17 @@ def recharge_requests(decoded: DataFrame) -> DataFrame:
       0; a failed request's fee is never read
     * ``is_paid`` - the amount is not zero (negative fees count, ``-0`` does not)
     """
-    success = is_success("bussinessRst")
-    amount = F.when(success, fee_amount("chargefee")).otherwise(F.lit(0)).cast(AMOUNT_TYPE)
-    rid = F.col("requestId")
-    return decoded.where(F.col("reject_reason").isNull() & is_request("serviceName")).select(
-        rid.alias("request_id"),
-        F.col("provinceCode").alias("province_code"),
-        F.col("bussinessRst").alias("result_code"),
-        prefix_bucket(rid, DAY_LEN).alias("day"),
-        prefix_bucket(rid, HOUR_LEN).alias("hour"),
-        prefix_bucket(rid, MINUTE_LEN).alias("minute"),
-        success.alias("is_success"),
-        amount.alias("amount"),
-        (amount != 0).alias("is_paid"),
+    success = sql_is_success("bussinessRst")
+    amount = f"CAST(CASE WHEN {success} THEN {sql_fee_amount('chargefee')} ELSE 0 END AS {AMOUNT_TYPE})"
+    valid = decoded.where(F.expr(f"reject_reason IS NULL AND {sql_is_request('serviceName')}"))
+    return valid.selectExpr(
+        "requestId AS request_id",
+        "provinceCode AS province_code",
+        "bussinessRst AS result_code",
+        f"{sql_prefix_bucket('requestId', DAY_LEN)} AS day",
+        f"{sql_prefix_bucket('requestId', HOUR_LEN)} AS hour",
+        f"{sql_prefix_bucket('requestId', MINUTE_LEN)} AS minute",
+        f"{success} AS is_success",
+        f"{amount} AS amount",
+        f"{amount} <> 0 AS is_paid",
     )
