@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import is_request, is_success, utc_date
+from chargewatch.functions.expressions import compact_instant, is_request, is_success, utc_date
 from chargewatch.operators.decode import IS_OBJECT
 
 
@@ -83,3 +83,34 @@ def approx_distinct_requests(requests: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("request_id", rsd).alias("_estimate"),
     )
     return agg.select("day", "requests", F.least("_estimate", "requests").alias("distinct_requests"))
+
+
+# Lateness thresholds of the arrival-lag report, in milliseconds.
+MINUTE_MS = 60_000
+HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
+
+
+def arrival_lag_by_day(decoded: DataFrame) -> DataFrame:
+    """How long after the request start each line landed, per request day.
+
+    Lines that are JSON objects whose request id starts with a real
+    ``yyyyMMddHHmmssSSS`` instant count; the lag is ``received_at`` minus that
+    start.  Per day: lines, the largest lag, and how many landed more than a
+    minute, an hour and a day late.  A streaming job's watermark delay must
+    exceed the lag of the lines it should still count.
+    """
+    start = compact_instant(F.substring("requestId", 1, 17))
+    lag = (F.unix_millis(F.col("received_at")) - F.unix_millis(start)).alias("lag_ms")
+    lags = decoded.where(F.col(IS_OBJECT)).select(F.substring("requestId", 1, 8).alias("day"), lag)
+    return (
+        lags.where(F.col("lag_ms").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.max("lag_ms").alias("max_lag_ms"),
+            F.count_if(F.col("lag_ms") > MINUTE_MS).alias("late_minute"),
+            F.count_if(F.col("lag_ms") > HOUR_MS).alias("late_hour"),
+            F.count_if(F.col("lag_ms") > DAY_MS).alias("late_day"),
+        )
+    )

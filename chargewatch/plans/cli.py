@@ -52,6 +52,7 @@ NAMED_REPORTS = {
 # Reports that take only the log.
 LOG_REPORTS = {
     "approx_distinct_requests": reports.approx_distinct_requests,
+    "arrival_lag_by_day": reports.arrival_lag_by_day,
     "daily_service_counts": reports.daily_service_counts,
     "failure_result_codes": reports.failure_result_codes,
     "reject_reason_counts": reports.reject_reason_counts,

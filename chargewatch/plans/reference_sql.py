@@ -305,3 +305,14 @@ SELECT requestId AS request_id, count(*)::BIGINT AS rows, count(DISTINCT line)::
   min(received_at) AS first_received, max(received_at) AS last_received
 FROM decoded WHERE is_object AND """ + _IS_REQUEST + """ AND requestId IS NOT NULL
 GROUP BY requestId HAVING count(*) >= 2"""
+
+ARRIVAL_LAG_BY_DAY_SQL = "WITH " + _decoded(8) + """,
+lags AS (
+  SELECT left(requestId, 8) AS day,
+    epoch_ms(received_at) - (""" + _compact_ms("left(requestId, 17)") + """) AS lag_ms
+  FROM decoded WHERE is_object
+)
+SELECT day, count(*)::BIGINT AS lines, max(lag_ms) AS max_lag_ms,
+  count_if(lag_ms > 60000)::BIGINT AS late_minute, count_if(lag_ms > 3600000)::BIGINT AS late_hour,
+  count_if(lag_ms > 86400000)::BIGINT AS late_day
+FROM lags WHERE lag_ms IS NOT NULL GROUP BY day"""

@@ -262,6 +262,11 @@ def daily_service_counts(log: DataFrame) -> DataFrame:
     return quality.daily_service_counts(decode_log(log, REPORT_FIELDS, DAY_LEN))
 
 
+def arrival_lag_by_day(log: DataFrame) -> DataFrame:
+    """Lines per request day and how many landed more than a minute, hour or day late."""
+    return quality.arrival_lag_by_day(decode_log(log, REPORT_FIELDS, DAY_LEN))
+
+
 def repeated_request_ids(log: DataFrame) -> DataFrame:
     """Request ids on more than one recharge request row."""
     return quality.repeated_request_ids(decode_log(log, REPORT_FIELDS, DAY_LEN))

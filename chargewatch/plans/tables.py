@@ -158,6 +158,10 @@ def daily_service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_service_counts(_log(spark, data_dir))
 
 
+def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.arrival_lag_by_day(_log(spark, data_dir))
+
+
 def repeated_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_request_ids(_log(spark, data_dir))
 

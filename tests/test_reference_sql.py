@@ -40,6 +40,7 @@ CASES = {
     "reject_reason_counts": (tables.reject_reason_counts, sql.REJECT_REASON_COUNTS_SQL),
     "daily_service_counts": (tables.daily_service_counts, sql.DAILY_SERVICE_COUNTS_SQL),
     "repeated_request_ids": (tables.repeated_request_ids, sql.REPEATED_REQUEST_IDS_SQL),
+    "arrival_lag_by_day": (tables.arrival_lag_by_day, sql.ARRIVAL_LAG_BY_DAY_SQL),
 }
 
 # Every report on the smallest scale and on the odd copy (nulls, repeated
