@@ -117,3 +117,14 @@ def test_landing_a_batch_twice_writes_it_once(spark, tmp_path):
     land_batch(decoded, root, 1)
     assert read_landed(spark, root).count() == 6
     assert read_quarantine(spark, root).count() == 4
+
+
+def test_serving_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
+    root = str(tmp_path / "board")
+    ServingTable(spark, root, BOARD_SCHEMA).commit(spark.createDataFrame(BOARD, BOARD_SCHEMA))
+    table = ServingTable(spark, root, BOARD_SCHEMA, retain=2)
+    rows = spark.createDataFrame(REPORT, BOARD_SCHEMA)
+    for _ in range(4):
+        table.upsert(rows, BOARD_KEY)
+    assert table.versions() == [1, 4, 5]
+    assert sorted(tuple(r) for r in table.read().collect()) == MERGED
