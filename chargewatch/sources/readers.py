@@ -37,11 +37,12 @@ def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``source_file, line_no, received_at, line``, one row per line.
 
     ``line_no`` is the 1-based position of the line in its file.  Large files
-    are split across tasks; the block offset of each split plus the row's
-    position inside the split restore the file order.  The window that numbers
-    lines is partitioned by file, and collectors rotate files hourly, so no
-    window group grows with the whole log.  ``received_at`` is the file's
-    modification time, the closest arrival time plain files carry.
+    are read as several splits in parallel, so no task has to hold a whole
+    file: each row's position inside its split comes from its increasing row
+    id, and each split's offset is the number of lines in the earlier splits
+    of the same file.  Those offsets come from one small table with a row per
+    split, so only split counts move between tasks.  ``received_at`` is the
+    file's modification time, the closest arrival time plain files carry.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -50,10 +51,20 @@ def numbered_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    order = Window.partitionBy("source_file").orderBy("block_start", "position")
-    return raw.select(
+    splits = raw.groupBy("source_file", "block_start").agg(
+        F.count(F.lit(1)).alias("split_lines"), F.min("position").alias("first_position")
+    )
+    earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file",
+        "block_start",
+        "first_position",
+        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("offset"),
+    )
+    numbered = raw.join(offsets, ["source_file", "block_start"])
+    return numbered.select(
         "source_file",
-        F.row_number().over(order).cast("long").alias("line_no"),
+        (F.col("offset") + F.col("position") - F.col("first_position") + 1).cast("long").alias("line_no"),
         "received_at",
         "line",
     )

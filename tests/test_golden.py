@@ -119,3 +119,21 @@ def test_dimension_later_line_wins(inputs):
 
     rows = sorted(tuple(r) for r in province_dimension(provinces).collect())
     assert rows == [("100", "Alpha"), ("200", "Beta"), ("300", "Gamma"), ("400", "Delta"), ("500", "Alpha")]
+
+
+def test_text_reader_numbers_lines_across_splits(spark, tmp_path):
+    # Made-up lines; a tiny split size makes Spark read each file in many pieces.
+    lines = [f'{{"serviceName":"payNotifyReq","requestId":"{i:032d}"}}' for i in range(1, 401)]
+    for name in ("a.json", "b.json"):
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        log = read_log_text(spark, str(tmp_path))
+        assert log.rdd.getNumPartitions() > 4
+        rows = log.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for name in ("a.json", "b.json"):
+        mine = sorted((r.line_no, r.line) for r in rows if r.source_file.endswith(name))
+        assert mine == list(enumerate(lines, start=1))
