@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs.
 
-Everything here is built from ``pyspark.sql.functions`` so it stays inside
+Everything here is a built-in Spark expression, either built with
+``pyspark.sql.functions`` or written as Spark SQL text, so it stays inside
 whole-stage code generation; nothing calls back into Python per row.
 """
 
