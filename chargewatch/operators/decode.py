@@ -28,6 +28,7 @@ from chargewatch.functions.schema import (
     MALFORMED_JSON,
     MISSING_RESULT,
     MISSING_SERVICE,
+    REQUEST_SERVICE,
     log_schema,
 )
 
@@ -110,6 +111,26 @@ def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DA
     return parsed.selectExpr(*passthrough, *fields, is_object, reason)
 
 
+def lines_that_may_contain(lines: DataFrame, text: str, ignore_case: bool = False) -> DataFrame:
+    """Drop lines that cannot hold a JSON string value containing ``text``.
+
+    A decoded string value appears literally in its line unless the writer
+    escaped characters as ``\\uXXXX``; lines with such escapes are kept for a
+    full parse.  The test runs on the raw text, before the JSON parser, so a
+    report about one day, or about recharge requests only, parses only the
+    lines that can matter.  It removes nothing the decoded filter would keep.
+    With ``ignore_case`` the line is lower-cased first and ``text`` must be
+    lower case.
+    """
+    line = F.lower(F.col("line")) if ignore_case else F.col("line")
+    return lines.where((F.instr(line, text) > 0) | (F.instr(F.col("line"), "\\u") > 0))
+
+
+def request_lines(lines: DataFrame) -> DataFrame:
+    """Lines that may be recharge requests (service name ``sendRechargeReq`` in any case)."""
+    return lines_that_may_contain(lines, REQUEST_SERVICE.lower(), ignore_case=True)
+
+
 def require_valid(decoded: DataFrame) -> DataFrame:
     """Keep valid lines and fail the job on the first rejected one, naming its reason.
 

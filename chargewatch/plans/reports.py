@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chargewatch.functions.expressions import console_line, money, rate_text
 from chargewatch.functions.schema import DAY_LEN, HOUR_LEN, LOG_FIELDS, MINUTE_LEN, REPORT_FIELDS
 from chargewatch.operators import aggregates, board, latency, quality, ranking
-from chargewatch.operators.decode import decode_log, rejected_lines
+from chargewatch.operators.decode import decode_log, lines_that_may_contain, rejected_lines, request_lines
 from chargewatch.operators.provinces import attach_province, province_dimension, unresolved_codes
 from chargewatch.operators.requests import recharge_requests
 
@@ -61,8 +61,11 @@ def rejects(log: DataFrame) -> DataFrame:
 
 
 def requests(log: DataFrame, min_request_id_len: int = DAY_LEN) -> DataFrame:
-    """Valid recharge requests with flags, amount and time buckets."""
-    return recharge_requests(decode_log(log, REPORT_FIELDS, min_request_id_len))
+    """Valid recharge requests with flags, amount and time buckets.
+
+    Lines of other services are dropped from the raw text before the parse.
+    """
+    return recharge_requests(decode_log(request_lines(log), REPORT_FIELDS, min_request_id_len))
 
 
 def named_requests(log: DataFrame, province_lines: DataFrame, min_request_id_len: int = DAY_LEN) -> DataFrame:
@@ -100,10 +103,12 @@ def daily_top_failures(log: DataFrame, province_lines: DataFrame, k: int = 3) ->
 def top_failures_for_day(log: DataFrame, province_lines: DataFrame, day: str, k: int = 3) -> DataFrame:
     """The ``k`` provinces with the most failures on one day (text match of the day).
 
-    The day predicate is applied to the requests before any shuffle, so other
-    days' rows are dropped right after decoding.
+    Lines that cannot carry the day are dropped from the raw text before the
+    JSON parse, and the exact day predicate is applied right after decoding,
+    before any shuffle.
     """
-    named = named_requests(log, province_lines, DAY_LEN).where(F.col("day") == F.lit(day))
+    candidates = lines_that_may_contain(log, day)
+    named = named_requests(candidates, province_lines, DAY_LEN).where(F.col("day") == F.lit(day))
     stats = aggregates.failure_stats(named, ["day", "province"])
     ranked = ranking.top_k_per_group(stats, ["day"], k, day_rank_order())
     return ranked.select(*FAILURE_COLUMNS, F.col("rank").cast("int"), "fail_percent")
