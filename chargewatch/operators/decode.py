@@ -131,6 +131,17 @@ def request_lines(lines: DataFrame) -> DataFrame:
     return lines_that_may_contain(lines, REQUEST_SERVICE.lower(), ignore_case=True)
 
 
+def landed_records(landed: DataFrame, min_request_id_len: int = DAY_LEN) -> DataFrame:
+    """Records of the landed table in the shape :func:`decode_log` returns.
+
+    The landed table holds the lines that were valid with the shortest time
+    bucket (8 characters), already decoded.  A report that needs a longer
+    request id rejects the shorter ones here, exactly as decoding would.
+    """
+    short = f"{sql_is_request('serviceName')} AND char_length(requestId) < {int(min_request_id_len)}"
+    return landed.withColumn("reject_reason", F.expr(f"CASE WHEN {short} THEN '{INVALID_REQUEST_ID}' END"))
+
+
 def require_valid(decoded: DataFrame) -> DataFrame:
     """Keep valid lines and fail the job on the first rejected one, naming its reason.
 

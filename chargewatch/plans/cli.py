@@ -9,7 +9,10 @@ Examples::
     python -m chargewatch report daily_province_summary --log LOG --provinces PROVINCES --out OUT_DIR
 
 ``--log`` is the landed log table (Parquet with ``source_file, line_no,
-received_at, line``) or, with ``--log-format text``, raw JSON-lines files.
+received_at, line``) or, with ``--log-format text``, raw JSON-lines files, or,
+with ``--log-format landed``, the output folder of ``land`` (decoded records
+by day; the request reports then skip the JSON parse and read only the
+columns and days they need).
 ``--provinces`` is the numbered province list (Parquet) or, with
 ``--provinces-format text``, the raw list file.  ``--board`` is a serving
 table folder (see :class:`chargewatch.sinks.ServingTable`); it is seeded from
@@ -28,7 +31,7 @@ from chargewatch.operators.board import board_rows
 from chargewatch.operators.decode import decode_log
 from chargewatch.plans import reports
 from chargewatch.session import build_session
-from chargewatch.sinks.files import land, write_lines
+from chargewatch.sinks.files import land, read_landed, write_lines
 from chargewatch.sinks.serving import ServingTable
 from chargewatch.sources.readers import read_board, read_landed_log, read_log_text, read_province_lines, read_province_text
 
@@ -61,7 +64,11 @@ LOG_REPORTS = {
 
 
 def _log(spark: SparkSession, args) -> DataFrame:
-    return read_log_text(spark, args.log) if args.log_format == "text" else read_landed_log(spark, args.log)
+    if args.log_format == "text":
+        return read_log_text(spark, args.log)
+    if args.log_format == "landed":
+        return read_landed(spark, args.log)
+    return read_landed_log(spark, args.log)
 
 
 def _provinces(spark: SparkSession, args) -> DataFrame:
@@ -131,7 +138,7 @@ def parser() -> argparse.ArgumentParser:
 
     def common(cmd, provinces=True):
         cmd.add_argument("--log", required=True)
-        cmd.add_argument("--log-format", choices=("parquet", "text"), default="parquet")
+        cmd.add_argument("--log-format", choices=("parquet", "text", "landed"), default="parquet")
         if provinces:
             cmd.add_argument("--provinces", required=True)
             cmd.add_argument("--provinces-format", choices=("parquet", "text"), default="parquet")

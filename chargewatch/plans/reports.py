@@ -4,6 +4,12 @@ Each function takes the landed log lines (``source_file, line_no,
 received_at, line``), and where needed the province list lines (``line_no,
 line``) or the serving table, and returns a lazy DataFrame.  Parameters such
 as ``k`` and the day are plain arguments.
+
+The reports built from recharge requests alone (failures, volumes, rankings,
+result codes, unknown codes, distinct request ids) also accept the landed
+table that :func:`chargewatch.sinks.land` writes: records already decoded,
+stored by column and partitioned by day.  They then read only the fields
+they use, skip the JSON parse, and a one-day report reads one partition.
 """
 
 from __future__ import annotations
@@ -14,7 +20,13 @@ from pyspark.sql import functions as F
 from chargewatch.functions.expressions import console_line, money, rate_text
 from chargewatch.functions.schema import DAY_LEN, HOUR_LEN, LOG_FIELDS, MINUTE_LEN, REPORT_FIELDS
 from chargewatch.operators import aggregates, board, latency, quality, ranking
-from chargewatch.operators.decode import decode_log, lines_that_may_contain, rejected_lines, request_lines
+from chargewatch.operators.decode import (
+    decode_log,
+    landed_records,
+    lines_that_may_contain,
+    rejected_lines,
+    request_lines,
+)
 from chargewatch.operators.provinces import attach_province, province_dimension, unresolved_codes
 from chargewatch.operators.requests import recharge_requests
 
@@ -60,11 +72,19 @@ def rejects(log: DataFrame) -> DataFrame:
     return rejected_lines(decoded).select("source_file", "line_no", "received_at", "line", "reject_reason")
 
 
+def is_landed_table(log: DataFrame) -> bool:
+    """True for the landed table of decoded records, false for raw log lines."""
+    return "line" not in log.columns and "serviceName" in log.columns
+
+
 def requests(log: DataFrame, min_request_id_len: int = DAY_LEN) -> DataFrame:
     """Valid recharge requests with flags, amount and time buckets.
 
-    Lines of other services are dropped from the raw text before the parse.
+    From raw lines, lines of other services are dropped from the raw text
+    before the parse; from the landed table, nothing is parsed.
     """
+    if is_landed_table(log):
+        return recharge_requests(landed_records(log, min_request_id_len))
     return recharge_requests(decode_log(request_lines(log), REPORT_FIELDS, min_request_id_len))
 
 
@@ -104,10 +124,14 @@ def top_failures_for_day(log: DataFrame, province_lines: DataFrame, day: str, k:
     """The ``k`` provinces with the most failures on one day (text match of the day).
 
     Lines that cannot carry the day are dropped from the raw text before the
-    JSON parse, and the exact day predicate is applied right after decoding,
-    before any shuffle.
+    JSON parse (from the landed table, only the day's partition is read), and
+    the exact day predicate is applied right after decoding, before any
+    shuffle.
     """
-    candidates = lines_that_may_contain(log, day)
+    if is_landed_table(log):
+        candidates = log.where(F.col("day") == F.lit(day))
+    else:
+        candidates = lines_that_may_contain(log, day)
     named = named_requests(candidates, province_lines, DAY_LEN).where(F.col("day") == F.lit(day))
     stats = aggregates.failure_stats(named, ["day", "province"])
     ranked = ranking.top_k_per_group(stats, ["day"], k, day_rank_order())
