@@ -297,8 +297,8 @@ def arrival_lag_by_day(log: DataFrame) -> DataFrame:
 
 
 def repeated_request_ids(log: DataFrame) -> DataFrame:
-    """Request ids on more than one recharge request row."""
-    return quality.repeated_request_ids(decode_log(log, REPORT_FIELDS, DAY_LEN))
+    """Request ids on more than one recharge request row (valid or not)."""
+    return quality.repeated_request_ids(decode_log(request_lines(log), REPORT_FIELDS, DAY_LEN))
 
 
 # ---------------------------------------------------------------- serving table
