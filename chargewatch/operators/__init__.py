@@ -8,7 +8,16 @@ from chargewatch.operators.aggregates import (
     with_failure_figures,
 )
 from chargewatch.operators.board import board_rows, stale_rows, upsert
-from chargewatch.operators.decode import decode_log, rejected_lines, require_valid, valid_lines
+from chargewatch.operators.decode import (
+    decode_log,
+    landed_records,
+    lines_that_may_contain,
+    rejected_lines,
+    request_lines,
+    require_valid,
+    spread_lines,
+    valid_lines,
+)
 from chargewatch.operators.latency import approx_quantiles, exact_quantiles, latency_stats, request_latency
 from chargewatch.operators.provinces import attach_province, province_dimension, unresolved_codes
 from chargewatch.operators.ranking import top_k, top_k_per_group
@@ -21,6 +30,8 @@ __all__ = [
     "board_rows",
     "decode_log",
     "exact_quantiles",
+    "landed_records",
+    "lines_that_may_contain",
     "failure_stats",
     "latency_stats",
     "province_dimension",
@@ -28,8 +39,10 @@ __all__ = [
     "recharge_volume",
     "rejected_lines",
     "request_latency",
+    "request_lines",
     "request_measures",
     "require_valid",
+    "spread_lines",
     "stale_rows",
     "top_k",
     "top_k_per_group",
