@@ -2,9 +2,11 @@
 
 from chargewatch.sinks.dbapi import upsert_partitions, upsert_statement
 from chargewatch.sinks.files import land, read_landed, read_lines, read_quarantine, write_lines
+from chargewatch.sinks.partitioned import DayPartitionedTable
 from chargewatch.sinks.serving import ServingTable
 
 __all__ = [
+    "DayPartitionedTable",
     "ServingTable",
     "land",
     "read_landed",

@@ -128,3 +128,27 @@ def test_serving_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
         table.upsert(rows, BOARD_KEY)
     assert table.versions() == [1, 4, 5]
     assert sorted(tuple(r) for r in table.read().collect()) == MERGED
+
+
+def test_day_partitioned_table_rewrites_only_touched_days(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from chargewatch.sinks import DayPartitionedTable
+
+    schema = T.StructType([T.StructField("minute", T.StringType()), T.StructField("province", T.StringType()),
+                           T.StructField("n", T.LongType())])
+    table = DayPartitionedTable(spark, str(tmp_path / "volume"), schema, "substring(minute, 1, 8)")
+    assert table.read().count() == 0
+    first = [("202403010000", "A", 1), ("202403010001", "B", 2), ("202403020000", "A", 3)]
+    table.upsert(spark.createDataFrame(first, schema), ("minute", "province"))
+    day2 = tmp_path / "volume" / "part_day=20240302"
+    before = sorted((p.name, p.stat().st_mtime_ns) for p in day2.iterdir())
+    change = [("202403010000", "A", 5), ("202403010002", "C", 1)]
+    for _ in range(2):
+        table.upsert(spark.createDataFrame(change, schema), ("minute", "province"))
+    assert sorted(map(tuple, table.read().collect())) == sorted(
+        [("202403010000", "A", 5), ("202403010001", "B", 2), ("202403010002", "C", 1), ("202403020000", "A", 3)]
+    )
+    assert sorted((p.name, p.stat().st_mtime_ns) for p in day2.iterdir()) == before
+    table.replace_days(spark.createDataFrame([("202403020005", "Z", 9)], schema))
+    assert sorted(r.minute for r in table.read().collect()) == ["202403010000", "202403010001", "202403010002", "202403020005"]
