@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import console_line, money, rate_text
+from chargewatch.functions.expressions import console_line, money, sql_rate_text
 from chargewatch.functions.schema import DAY_LEN, HOUR_LEN, LOG_FIELDS, MINUTE_LEN, REPORT_FIELDS
 from chargewatch.operators import aggregates, board, latency, quality, ranking
 from chargewatch.operators.decode import (
@@ -154,8 +154,8 @@ def province_failure_totals(log: DataFrame, province_lines: DataFrame) -> DataFr
         F.count_if(~F.col("is_success")).alias("fail_count"),
         F.count_distinct("day").alias("days"),
     )
-    return totals.select(
-        "province", "requests", "fail_count", rate_text("fail_count", "requests").alias("fail_rate"), "days"
+    return totals.selectExpr(
+        "province", "requests", "fail_count", f"{sql_rate_text('fail_count', 'requests')} AS fail_rate", "days"
     )
 
 
