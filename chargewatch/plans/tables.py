@@ -66,103 +66,126 @@ def province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- failure reports
 
 def daily_failure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, successes, failures, failure rate and percent label per (day, province)."""
     return reports.daily_failure_stats(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def top_failing_provinces(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` (day, province) groups with the most failed requests over the whole log."""
     report = reports.top_failing_provinces(_log(spark, data_dir), _provinces(spark, data_dir), k)
     return report.select(*reports.FAILURE_COLUMNS)
 
 
 def daily_top_failures(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each day's ``k`` provinces with the most failed requests, with rank."""
     report = reports.daily_top_failures(_log(spark, data_dir), _provinces(spark, data_dir), k)
     return report.select(*reports.FAILURE_COLUMNS, "rank")
 
 
 def top_failures_for_day(spark: SparkSession, data_dir: str, day: str = "20240315", k: int = 3) -> DataFrame:
+    """One day's ``k`` provinces with the most failed requests, with rank."""
     report = reports.top_failures_for_day(_log(spark, data_dir), _provinces(spark, data_dir), day, k)
     return report.select(*reports.FAILURE_COLUMNS, "rank")
 
 
 def hourly_failure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and failure rate per (hour, province)."""
     return reports.hourly_failure_stats(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def province_failure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures, failure rate and active days per province over the whole log."""
     return reports.province_failure_totals(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def failure_result_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests per day and result code as written, to see why requests fail."""
     return reports.failure_result_codes(_log(spark, data_dir))
 
 
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province codes the list does not resolve, with request and failure counts, to maintain the list."""
     return reports.unknown_province_codes(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 # ---------------------------------------------------------------- volume reports
 
 def minute_recharge_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recharges and amount per (minute, province), sorted by province then minute."""
     return reports.minute_recharge_volume(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def hourly_recharge_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recharges and exact amount per (hour, province)."""
     return reports.hourly_recharge_volume(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def daily_recharge_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recharges and exact amount per (day, province)."""
     return reports.daily_recharge_volume(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def daily_province_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure figures and paid volume per (day, province) in one row."""
     return reports.daily_province_summary(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def peak_minutes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` (minute, province) groups with the largest paid amount, with rank."""
     return reports.peak_minutes(_log(spark, data_dir), _provinces(spark, data_dir), k)
 
 
 def minute_top_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the province with the most paid recharges."""
     return reports.minute_top_province(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def approx_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct request ids per day, to gauge re-sent lines cheaply."""
     return reports.approx_distinct_requests(_log(spark, data_dir))
 
 
 # ---------------------------------------------------------------- latency
 
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Milliseconds from request start to notify time for every line that is a JSON object."""
     return reports.request_latency(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def latency_by_day_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, minimum, maximum and mean latency per (day, province)."""
     return reports.latency_by_day_province(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank median, p95 and p99 latency per province."""
     return reports.latency_quantiles(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p95 and p99 latency per province from mergeable sketches."""
     return reports.latency_quantiles_approx(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
 # ---------------------------------------------------------------- quality
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per arrival day and reason, to watch collector health."""
     return reports.reject_reason_counts(_log(spark, data_dir))
 
 
 def daily_service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per arrival day and service name as written, to watch the service mix."""
     return reports.daily_service_counts(_log(spark, data_dir))
 
 
 def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lines land after their request, per request day, to size watermarks."""
     return reports.arrival_lag_by_day(_log(spark, data_dir))
 
 
 def repeated_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids on several request rows, with how many distinct line texts they carry."""
     return reports.repeated_request_ids(_log(spark, data_dir))
 
 
