@@ -30,7 +30,7 @@ from chargewatch.functions.schema import BOARD_KEY, BOARD_SCHEMA, LOG_FIELDS
 from chargewatch.operators.board import board_rows
 from chargewatch.operators.decode import decode_log
 from chargewatch.plans import reports
-from chargewatch.session import build_session
+from chargewatch.session import build_session, checkpoint_dir
 from chargewatch.sinks.files import land, read_landed, write_lines
 from chargewatch.sinks.serving import ServingTable
 from chargewatch.sources.readers import read_board, read_landed_log, read_log_text, read_province_lines, read_province_text
@@ -91,9 +91,19 @@ def _print_lines(lines: DataFrame, out) -> None:
         print(row.line, file=out)
 
 
+def _materialized(report: DataFrame) -> DataFrame:
+    """Compute a small report once for its several uses, cutting the lineage.
+
+    The checkpoint goes to the shared checkpoint folder, so the printed rows
+    and the upserted rows are the same rows and the log is decoded once.
+    """
+    checkpoint_dir(report.sparkSession)
+    return report.checkpoint()
+
+
 def run_top_failing(spark: SparkSession, args, out=sys.stdout) -> None:
     """Print the top ``k`` failing (day, province) groups and upsert them into the board."""
-    report = reports.top_failing_provinces(_log(spark, args), _provinces(spark, args), args.k)
+    report = _materialized(reports.top_failing_provinces(_log(spark, args), _provinces(spark, args), args.k))
     _print_lines(reports.failure_report_lines(report), out)
     if args.board:
         _board(spark, args).upsert(board_rows(report), BOARD_KEY)
@@ -106,6 +116,7 @@ def run_daily_top(spark: SparkSession, args, out=sys.stdout) -> None:
         report = reports.top_failures_for_day(log, provinces, args.day, args.k)
     else:
         report = reports.daily_top_failures(log, provinces, args.k)
+    report = _materialized(report)
     _print_lines(reports.failure_report_lines(report), out)
     if args.board:
         _board(spark, args).upsert(board_rows(report), BOARD_KEY)
