@@ -34,6 +34,8 @@ from chargewatch.functions.schema import (
 
 # Fields the reject rules read; they are always decoded.
 _RULE_FIELDS = ("serviceName", "bussinessRst", "chargefee", "requestId")
+# Amount fields some producers write as bare JSON numbers.
+NUMBER_FIELDS = ("chargefee", "shouldfee")
 # Flag column: the line parsed as a JSON object (blank lines do not).
 IS_OBJECT = "is_object"
 
@@ -87,6 +89,24 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def _field_text(name: str) -> str:
+    """SQL text of a decoded field, keeping a bare number's literal text.
+
+    The JSON reader returns a bare number re-printed (``1000.50`` becomes
+    ``1000.5``, ``1e3`` becomes ``1000.0``, ``-0`` becomes ``0``).  For the
+    amount fields, when the parsed text could be such a re-print, the literal
+    is read from the raw line with a pattern that only matches the key
+    outside string values, and kept only if it denotes the same number.
+    """
+    if name not in NUMBER_FIELDS:
+        return name
+    literal = f"""regexp_extract(line, '"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    return (
+        f"CASE WHEN ({name} RLIKE '[.E]' OR {name} = '0') "
+        f"AND try_cast({literal} AS DOUBLE) = try_cast({name} AS DOUBLE) THEN {literal} ELSE {name} END"
+    )
+
+
 def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DAY_LEN) -> DataFrame:
     """Parse the ``line`` column once and add the fields, ``is_object`` and ``reject_reason``.
 
@@ -94,9 +114,9 @@ def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DA
     rules' fields are always added).  The JSON is parsed exactly once per line:
     ``inline(array(from_json(...)))`` is a generator, which the optimizer does
     not inline into every field reference the way it does a plain projection.
-    A bare JSON number arrives as its literal text because the schema is all
-    text; absent fields and JSON nulls are null.  All other columns of
-    ``lines`` are kept.
+    Fields are text: a string's value, a bare number's literal text (see
+    :func:`_field_text` for the amount fields), null when absent or JSON
+    null.  All other columns of ``lines`` are kept.
     """
     names = _ordered_fields(fields)
     schema = log_schema(names)
@@ -105,7 +125,7 @@ def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DA
         F.inline(F.array(F.from_json(F.col("line"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))),
     )
     passthrough = [f"`{c}`" for c in lines.columns if c not in names]
-    fields = [f"CASE WHEN {CORRUPT_COLUMN} IS NULL THEN {name} END AS {name}" for name in names]
+    fields = [f"CASE WHEN {CORRUPT_COLUMN} IS NULL THEN {_field_text(name)} END AS {name}" for name in names]
     is_object = f"{CORRUPT_COLUMN} IS NULL AND coalesce(line RLIKE '\\\\S', false) AS {IS_OBJECT}"
     reason = f"{reject_reason_sql(min_request_id_len)} AS reject_reason"
     return parsed.selectExpr(*passthrough, *fields, is_object, reason)

@@ -122,3 +122,23 @@ def test_province_tokens(spark):
 def test_unknown_field_is_refused(spark):
     with pytest.raises((ValueError, AnalysisException)):
         decode_log(_log(spark, [req()]), fields=("noSuchField",))
+
+
+def test_bare_number_fees_keep_their_literal_text(spark):
+    lines = [
+        '{"serviceName":"payNotifyReq","chargefee":1000.50,"shouldfee":1e3}',
+        '{"serviceName":"payNotifyReq","chargefee": -0 ,"shouldfee":12}',
+        '{"serviceName":"payNotifyReq","chargefee":"100.30","shouldfee":"1.0E3"}',
+        '{"serviceName":"payNotifyReq","retMsg":"say \\"chargefee\\": 7.50","chargefee":7.5}',
+        '{"serviceName":"payNotifyReq","x":{"chargefee":5.0}}',
+        '{"serviceName":"payNotifyReq","chargefee":2.50E+2}',
+    ]
+    rows = decode_log(_log(spark, lines)).orderBy("line_no").collect()
+    assert [(r.chargefee, r.shouldfee) for r in rows] == [
+        ("1000.50", "1e3"),
+        ("-0", "12"),
+        ("100.30", "1.0E3"),
+        ("7.5", None),
+        (None, None),
+        ("2.50E+2", None),
+    ]
