@@ -137,3 +137,27 @@ def test_text_reader_numbers_lines_across_splits(spark, tmp_path):
     for name in ("a.json", "b.json"):
         mine = sorted((r.line_no, r.line) for r in rows if r.source_file.endswith(name))
         assert mine == list(enumerate(lines, start=1))
+
+
+def test_text_files_land_from_a_stream(spark, tmp_path):
+    from chargewatch.functions.schema import LOG_FIELDS
+    from chargewatch.operators.decode import decode_log
+    from chargewatch.sinks import land, read_landed, read_quarantine
+    from chargewatch.sources import read_text_stream
+    from chargewatch.streaming.jobs import start_text_landing
+
+    source = tmp_path / "arrivals"
+    source.mkdir()
+    (source / "part-a.log").write_text("\n".join(LOG[:7]) + "\nnot json\n", encoding="utf-8")
+    (source / "part-b.log").write_text("\n".join(LOG[7:]) + "\n", encoding="utf-8")
+    query = start_text_landing(
+        read_text_stream(spark, str(source), 1), str(tmp_path / "streamed"), str(tmp_path / "ckpt"),
+        {"availableNow": True},
+    )
+    query.awaitTermination()
+    batch_root = str(tmp_path / "batch")
+    land(decode_log(read_log_text(spark, str(source)), LOG_FIELDS), batch_root)
+    for read in (read_landed, read_quarantine):
+        streamed = sorted(tuple(r) for r in read(spark, str(tmp_path / "streamed")).collect())
+        batch = sorted(tuple(r) for r in read(spark, batch_root).collect())
+        assert streamed == batch and streamed
