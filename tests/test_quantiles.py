@@ -39,7 +39,7 @@ def _brute(rows):
 def test_exact_quantiles_match_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "province string, latency_ms long")
-    for parts in (1, 3, 16):
+    for parts in (None, 1, 3, 16):
         got = {r.province: (r.latency_count, r.p50_ms, r.p95_ms, r.p99_ms) for r in
                exact_quantiles(df, "province", "latency_ms", QS, partitions=parts).collect()}
         assert got == _brute(rows)
