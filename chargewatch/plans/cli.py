@@ -129,8 +129,8 @@ def run_minute_volume(spark: SparkSession, args, out=sys.stdout) -> None:
 
 
 def run_land(spark: SparkSession, args, out=sys.stdout) -> None:
-    """Land valid lines by day and quarantine the rest under ``--out``."""
-    land(decode_log(_log(spark, args), LOG_FIELDS), args.out)
+    """Land valid lines by day and quarantine the rest under ``--out`` (``--strict``: fail instead)."""
+    land(decode_log(_log(spark, args), LOG_FIELDS), args.out, strict=args.strict)
 
 
 def run_report(spark: SparkSession, args, out=sys.stdout) -> None:
@@ -168,6 +168,7 @@ def parser() -> argparse.ArgumentParser:
     cmd.set_defaults(run=run_minute_volume)
     cmd = common(sub.add_parser("land"), provinces=False)
     cmd.add_argument("--out", required=True)
+    cmd.add_argument("--strict", action="store_true", help="fail on the first invalid line instead of quarantining")
     cmd.set_defaults(run=run_land)
     cmd = sub.add_parser("report")
     cmd.add_argument("name", choices=sorted({**NAMED_REPORTS, **LOG_REPORTS}))

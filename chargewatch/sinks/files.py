@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargewatch.functions.schema import LOG_FIELDS
+from chargewatch.operators.decode import require_valid
 
 LANDED = "landed"
 QUARANTINE = "quarantine"
@@ -61,7 +62,7 @@ def outcome_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def land(decoded: DataFrame, root: str) -> None:
+def land(decoded: DataFrame, root: str, strict: bool = False) -> None:
     """Write valid lines to ``root/outcome=landed`` and rejects to ``root/outcome=quarantine``.
 
     ``decoded`` is the output of :func:`decode_log` over all 21 fields.  One
@@ -69,7 +70,11 @@ def land(decoded: DataFrame, root: str) -> None:
     partition columns, so landed rows are laid out by day and the quarantine
     keeps the raw line and its reason.  The write replaces ``root`` as a
     whole, so a rerun after a stop lands each input row once per occurrence.
+    With ``strict`` the job instead fails on the first invalid line, naming
+    its reason, and lands nothing.
     """
+    if strict:
+        decoded = require_valid(decoded)
     outcome_rows(decoded).write.mode("overwrite").partitionBy("outcome", "day").parquet(root)
 
 

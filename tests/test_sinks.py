@@ -152,3 +152,13 @@ def test_day_partitioned_table_rewrites_only_touched_days(spark, tmp_path):
     assert sorted((p.name, p.stat().st_mtime_ns) for p in day2.iterdir()) == before
     table.replace_days(spark.createDataFrame([("202403020005", "Z", 9)], schema))
     assert sorted(r.minute for r in table.read().collect()) == ["202403010000", "202403010001", "202403010002", "202403020005"]
+
+
+def test_strict_landing_fails_on_an_invalid_line(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(Exception, match="malformed_json|missing_service"):
+        land(decode_log(_log(spark), LOG_FIELDS), str(tmp_path / "strict"), strict=True)
+    valid = _log(spark).where("line_no < 3")
+    land(decode_log(valid, LOG_FIELDS), str(tmp_path / "ok"), strict=True)
+    assert read_landed(spark, str(tmp_path / "ok")).count() == 3
