@@ -42,3 +42,19 @@ def test_report_command_writes_parquet(spark, tmp_path):
     out = str(tmp_path / "codes")
     cli.run_report(spark, _args("report", "failure_result_codes", "--log", f"{folder}/recharge_log.parquet", "--out", out))
     assert spark.read.parquet(out).count() == tables.failure_result_codes(spark, folder).count()
+
+
+def test_land_then_report_from_the_landed_table(spark, tmp_path):
+    import pytest
+
+    folder = data_dir("sf0.001")
+    landing = str(tmp_path / "landing")
+    cli.run_land(spark, _args("land", "--log", f"{folder}/recharge_log.parquet", "--out", landing))
+    with pytest.raises(Exception, match="invalid log line"):
+        cli.run_land(spark, _args("land", "--log", f"{folder}/recharge_log.parquet", "--out", str(tmp_path / "s"),
+                                  "--strict"))
+    out = str(tmp_path / "stats")
+    cli.run_report(spark, _args("report", "daily_failure_stats", "--log", landing, "--log-format", "landed",
+                                "--provinces", f"{folder}/province_codes.parquet", "--out", out))
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert got == sorted(map(tuple, tables.daily_failure_stats(spark, folder).collect()))
