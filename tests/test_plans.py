@@ -50,3 +50,13 @@ def test_day_filter_stays_next_to_the_parse(inputs):
     plan = _plan(reports.top_failures_for_day(log, provinces, "20240315"))
     assert plan.count("from_json(") == 1
     assert "20240315" in plan
+
+
+def test_only_narrow_inputs_are_spread_before_parsing(spark):
+    from chargewatch.operators.decode import spread_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).selectExpr("CAST(id AS STRING) AS line").coalesce(1)
+    wide = spark.range(100).selectExpr("CAST(id AS STRING) AS line").repartition(cores * 2)
+    assert spread_lines(narrow).rdd.getNumPartitions() == cores
+    assert spread_lines(wide) is wide
