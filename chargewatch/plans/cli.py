@@ -85,8 +85,7 @@ def _board(spark: SparkSession, args) -> ServingTable:
 
 
 def _print_lines(lines: DataFrame, out) -> None:
-    # The failure reports hold at most k rows per day, so printing them from
-    # the driver moves a bounded number of rows.
+    # One partition at a time reaches the driver, in partition order.
     for row in lines.toLocalIterator():
         print(row.line, file=out)
 
@@ -123,9 +122,17 @@ def run_daily_top(spark: SparkSession, args, out=sys.stdout) -> None:
 
 
 def run_minute_volume(spark: SparkSession, args, out=sys.stdout) -> None:
-    """Write the per-minute volume report as console lines to ``--out`` (in report order)."""
+    """Write the per-minute volume report as console lines to ``--out`` and/or print them.
+
+    Printing streams the sorted lines to the console one partition at a
+    time, in report order, so the driver never holds the whole report.
+    """
     report = reports.minute_recharge_volume(_log(spark, args), _provinces(spark, args))
-    write_lines(reports.minute_report_lines(report), args.out)
+    lines = reports.minute_report_lines(report)
+    if args.out:
+        write_lines(lines, args.out)
+    if args.print:
+        _print_lines(lines, out)
 
 
 def run_land(spark: SparkSession, args, out=sys.stdout) -> None:
@@ -164,7 +171,8 @@ def parser() -> argparse.ArgumentParser:
             cmd.add_argument("--day", default=None, help="one day, yyyyMMdd; every day when omitted")
         cmd.set_defaults(run=fn)
     cmd = common(sub.add_parser("minute-volume"))
-    cmd.add_argument("--out", required=True)
+    cmd.add_argument("--out", default=None, help="folder for the lines as text files")
+    cmd.add_argument("--print", action="store_true", help="also print the lines to the console")
     cmd.set_defaults(run=run_minute_volume)
     cmd = common(sub.add_parser("land"), provinces=False)
     cmd.add_argument("--out", required=True)

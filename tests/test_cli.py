@@ -58,3 +58,15 @@ def test_land_then_report_from_the_landed_table(spark, tmp_path):
                                 "--provinces", f"{folder}/province_codes.parquet", "--out", out))
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     assert got == sorted(map(tuple, tables.daily_failure_stats(spark, folder).collect()))
+
+
+def test_minute_volume_prints_in_report_order(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    out = io.StringIO()
+    args = _args("minute-volume", "--log", f"{folder}/recharge_log.parquet",
+                 "--provinces", f"{folder}/province_codes.parquet", "--out", str(tmp_path / "lines"), "--print")
+    cli.run_minute_volume(spark, args, out)
+    report = tables.minute_recharge_volume(spark, folder).collect()
+    expected = [f"({r.minute},{r.province},{r.recharge_count},{r.recharge_amount})" for r in report]
+    assert out.getvalue().splitlines() == expected
+    assert spark.read.text(str(tmp_path / "lines")).count() == len(expected)
