@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewatch.llm import language, packing, quality_rules, rule_ensemble, sharding, urls
+from chargewatch.llm import (
+    language,
+    nearest,
+    packing,
+    quality_rules,
+    repeated_strings,
+    rule_ensemble,
+    sharding,
+    shingle_join,
+    urls,
+)
 from chargewatch.llm.staging import Workspace
 
 SHARDS = 24
@@ -102,9 +112,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from three quarters of the labels."""
-    work = Workspace(spark, "rule-ensemble")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    statistics = work.save(rule_ensemble.text_statistics(docs), "statistics")
-    model = rule_ensemble.learn_quality(statistics.where(~held_out()), table(spark, data_dir, "labels"))
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = rule_ensemble.learn_quality(docs, labels.where(~held_out()))
+    statistics = rule_ensemble.text_statistics(docs)
     scored = statistics.select("doc_id", held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of 5-word shingles and its group of near copies (Jaccard 0.8 or more)."""
+    return shingle_join.join_similar(table(spark, data_dir, "documents"), size=5, percent=80)
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice anywhere."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_strings.remove_repeated_strings(docs, length=200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector")
+    )
+    return nearest.top_k(vectors, "vec_id % 50 = 0", k=5)

@@ -163,16 +163,20 @@ def fit_rules(x: np.ndarray, y: np.ndarray, trees: int = 24, depth: int = 3, pen
     return RuleEnsemble(intercept, [(rule, float(w)) for rule, w in zip(rules, weights, strict=True) if abs(w) > 1e-3])
 
 
-def learn_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_column: str = "doc_id") -> RuleEnsemble:
-    """Fit to labelled documents: ``statistics`` joined with ``labels`` (id and ``quality``) on the id.
-
-    At most ``max_rows`` labelled documents, drawn evenly, reach the fit.  Ids
-    labelled twice count as good only if all their labels say so; null labels
-    are ignored.
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
+) -> RuleEnsemble:
+    """Fit to labelled documents; ``labels`` has the id and ``quality``.
+
+    At most ``max_rows`` labels, drawn evenly, are used, and only their
+    documents are described.  Ids labelled twice count as good only if all
+    their labels say so; null labels are ignored.
     """
     marks = labels.where(F.col("quality").isNotNull()).groupBy(id_column).agg(F.min("quality").alias("quality"))
-    known = statistics.select(id_column, "statistics").join(marks, id_column)
-    rows = known.orderBy(F.xxhash64(id_column), id_column).limit(max_rows).select("statistics", "quality").toPandas()
+    drawn = marks.orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
+    # max_rows bounds what is broadcast.
+    known = docs.select(id_column, text_column).join(F.broadcast(drawn), id_column).select("quality", text_column)
+    rows = text_statistics(known, text_column).orderBy(F.xxhash64("statistics")).limit(2 * max_rows).toPandas()
     if rows.empty:
         return fit_rules(np.zeros((0, len(STATISTICS))), np.zeros(0))
     return fit_rules(np.vstack(rows["statistics"]), rows["quality"].to_numpy(float))
