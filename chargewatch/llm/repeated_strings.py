@@ -13,7 +13,9 @@ once, so most of the corpus leaves after the first pass:
    second the hash of all bytes that the run covers.  A run whose bytes occur
    twice is repeated throughout; one whose anchor is alone is not.
 2. Only where equal anchors stand in different surroundings, at the ends of
-   copied passages, the run's strings are told apart one by one.
+   copied passages, a run is cut into blocks of up to 16 strings.  The bytes
+   that all strings of a block share are its next digit.  Blocks that are
+   alone leave; in the others the few remaining bytes of each string decide.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ ANCHOR = 40
 BLOCK_BYTES = 8 << 20
 # Longer texts are scanned piece by piece.
 PIECE = 1 << 19
+STRINGS = 16  # in a block
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -78,7 +81,11 @@ def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(raw: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor hash, content hash, first and last start of each run of strings with one anchor."""
+    """Anchor hash and content hash of each run of strings with one anchor, and where it is.
+
+    The place packs the first start, the starts after it and the distance to
+    the anchor, which are both shorter than a string.
+    """
     for at in range(0, len(raw) - length + 1, PIECE):
         hashed = _Hashed(raw[at : at + PIECE + length - 1])
         pieces = hashed.windows(ANCHOR)
@@ -87,7 +94,7 @@ def _runs(raw: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         last = np.append(first[1:], len(anchors)) - 1
         anchor = anchors[first]
         content = hashed.stretches(first, last + length) ^ mix((anchor - first).astype(np.uint64))
-        yield pieces[anchor], content, first + at, last + at
+        yield pieces[anchor], content, (first + at) << 20 | (last - first) << 10 | anchor - first
 
 
 def _scan(length: int):
@@ -105,42 +112,84 @@ def _scan(length: int):
             if len(seen) > 1_000_000:
                 seen.clear()
             if out:
-                anchor, content, first, last = map(np.concatenate, zip(*out, strict=True))
-                # A run is short, so its first start and its length fit one number.
+                anchor, content, place = map(np.concatenate, zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), np.concatenate(keys), first << 12 | last - first)],
+                    [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), np.concatenate(keys), place)],
                     names=["anchor", "content", "text_key", "run"],
                 )
 
     return run
 
 
-def _single_strings(length: int):
-    """The hash of every string in the runs asked for; copies, which meet in one task, are read once."""
+def _blocks(raw: np.ndarray, place: int, length: int) -> tuple[np.ndarray, ...]:
+    """Cut a run into blocks of strings at fixed distances from its anchor.
+
+    For each block: the hash of the bytes that all its strings share, its
+    first start, the first and last string that belong to the run, and the
+    bytes before and after the shared ones.
+    """
+    first, more, ahead = place >> 20, place >> 10 & 1023, place & 1023
+    last, anchor = first + more, first + ahead
+    highest = anchor - STRINGS * np.arange((anchor - last) // STRINGS, ahead // STRINGS + 1)
+    lowest = highest - (STRINGS - 1)
+    cores = _Hashed(raw[first : last + length]).stretches(highest - first, lowest + length - first)
+    margin = np.arange(STRINGS - 1)
+    around = np.concatenate([lowest[:, None] + margin, lowest[:, None] + length + margin], axis=1)
+    # Places outside the text belong to no string of the run.
+    around = raw[around.clip(0, len(raw) - 1)]
+    return cores, lowest, np.maximum(first - lowest, 0), np.minimum(last - lowest, STRINGS - 1), around
+
+
+def _cut_runs(length: int):
+    """The blocks of the runs asked for; copies, which meet in one task, are read once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            digests, keys, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for key, text, runs in zip(block.column("text_key").to_pylist(), block.column("text"), block.column("runs"), strict=True):
+            out, keys = [], []
+            for key, text, places in zip(block.column("text_key").to_pylist(), block.column("text"), block.column("runs"), strict=True):
                 if key in seen:
                     continue
                 seen.add(key)
                 raw = np.frombuffer(text.as_buffer(), np.uint8)
-                for packed in runs.values.to_numpy():
-                    first, more = int(packed) >> 12, int(packed) & 4095
-                    found = _Hashed(raw[first : first + more + length]).windows(length)
-                    digests.append(found)
-                    keys.append(np.full(len(found), key, dtype=np.int64))
-                    starts.append(np.arange(first, first + more + 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(starts))],
-                names=["digest", "text_key", "start"],
-            )
+                for place in places.values.to_pylist():
+                    out.append(_blocks(raw, place, length))
+                    keys.append(np.full(len(out[-1][0]), key, dtype=np.int64))
+            if out:
+                cores, lowest, low, high, around = map(np.concatenate, zip(*out, strict=True))
+                width = around.shape[1]
+                offsets = pa.py_buffer((np.arange(len(cores) + 1) * width).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(cores.view(np.int64)),
+                        pa.array(np.concatenate(keys)),
+                        pa.array(lowest),
+                        pa.array((low * STRINGS + high).astype(np.int32)),
+                        pa.Array.from_buffers(pa.binary(), len(cores), [None, offsets, pa.py_buffer(around.tobytes())]),
+                    ],
+                    names=["core", "text_key", "start", "members", "around"],
+                )
 
     return run
 
 
+def _repeated_in_blocks(blocks: DataFrame, length: int) -> DataFrame:
+    """The stretches that repeated strings of these blocks cover."""
+    shared = blocks.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("core"))).where("n > 1")
+    strings = shared.withColumn(
+        "nth", F.explode(F.sequence(F.floor(F.col("members") / STRINGS).cast("int"), F.col("members") % STRINGS))
+    )
+    # With the shared bytes equal, the bytes before and after them tell strings apart.
+    strings = strings.withColumn("own", F.expr(f"substring(around, nth + 1, {STRINGS - 1})"))
+    same = F.count(F.lit(1)).over(Window.partitionBy("core", "nth", "own"))
+    repeated = strings.select("core", "text_key", "start", "nth", same.alias("n")).where("n > 1")
+    # Strings of one block overlap, so the first and the last cover all between them.
+    ends = repeated.groupBy("core", "text_key", "start").agg(F.min("nth").alias("low"), F.max("nth").alias("high"))
+    return ends.select(
+        "text_key", (F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") + length).alias("end")
+    )
+
+
 def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     """``text_key, spans``: for each text the (begin, end) stretches that consist of repeated strings.
 
@@ -165,20 +214,12 @@ def repeated_spans(docs: DataFrame, length: int, work: Workspace) -> DataFrame:
     )
     wanted = runs.where("unclear").groupBy("text_key").agg(F.collect_set("run").alias("runs"))
     texts = docs.select("text_key", "text").join(wanted, "text_key").select("text_key", "text", "runs")
-    strings = texts.mapInArrow(_single_strings(length), "digest long, text_key long, start long")
-    equal = Window.partitionBy("digest")
-    ends = strings.withColumns(
-        {"low": F.min(F.struct("text_key", "start")).over(equal), "high": F.max(F.struct("text_key", "start")).over(equal)}
-    ).where("low != high")
-    spans = (
-        runs.where("repeated")
-        .select(
-            "text_key",
-            F.shiftright("run", 12).alias("begin"),
-            (F.shiftright("run", 12) + F.col("run").bitwiseAND(4095) + length).alias("end"),
-        )
-        .union(ends.select("text_key", "start", F.col("start") + length))
+    blocks = texts.mapInArrow(_cut_runs(length), "core long, text_key long, start long, members int, around binary")
+    first = F.shiftright("run", 20)
+    spans = runs.where("repeated").select(
+        "text_key", first.alias("begin"), (first + F.shiftright("run", 10).bitwiseAND(1023) + length).alias("end")
     )
+    spans = spans.union(_repeated_in_blocks(blocks, length))
     # A text has no more spans than bytes.
     return spans.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 

@@ -4,10 +4,12 @@ Two sets can only be similar enough if their sizes are close and if they share
 one of their first few shingles in some common order.  Documents therefore meet
 in tiles: one shingle of those first ones, one band of sizes.  Frequent
 shingles come last in the order, so a passage that many documents quote does
-not bring them together.  In a tile, 512-bit signatures are compared first:
+not bring them together.  In a tile, bitmap signatures are compared first:
 every bit in which they differ stands for at least one shingle that only one
-of the two has, which bounds the overlap from above.  Pairs that pass are
-decided by intersecting their sorted shingle arrays.
+of the two has, which bounds the overlap from above.  A short signature of 512
+bits is checked when documents meet, a long one, with about two bits for each
+shingle, right after.  Pairs that pass are decided by intersecting their sorted
+shingle arrays.
 
 Groups of near copies are not compared pair by pair.  Every document is first
 compared with one or two leaders of its tile.  Only members that are still in
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.llm.blocks import mix, text_blocks
+from chargewatch.llm.bloom import may_contain
 from chargewatch.llm.components import connected_components
 from chargewatch.llm.staging import Workspace
 
@@ -100,20 +103,26 @@ def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit; ``bits`` is a power of two."""
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8))
+
+
 def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, common, seen = shingler(size), frequent.value, set()
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            sizes, nodes, firsts = [], [], []
+            sizes, nodes, firsts, signatures = [], [], [], []
             bits = np.zeros((block.num_rows, SIGNATURE_WORDS), dtype=np.uint64)
             for row, text in enumerate(block.column("text").to_pylist()):
                 found = shingles(text or "")
                 n = len(found)
                 node = int(mix(found + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)) if n else None
-                first = found[:0]
+                first, signature = found[:0], None
                 if n:
-                    flips = np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1
-                    bits[row] = np.packbits(flips.astype(np.uint8)).view(np.uint64)
+                    bits[row] = _signature(found, 64 * SIGNATURE_WORDS).view(np.uint64)
+                    signature = _signature(found, max(64, 1 << (2 * n - 1).bit_length())).tobytes()
                     if node not in seen:  # copies in one task meet others once
                         seen.add(node)
                         known = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found if len(common) else np.zeros(n, bool)
@@ -122,6 +131,7 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
                 sizes.append(n)
                 nodes.append(node)
                 firsts.append(first.view(np.int64))
+                signatures.append(signature)
             if len(seen) > 1_000_000:
                 seen.clear()
             ends = np.cumsum([0, *map(len, firsts)])
@@ -132,9 +142,10 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
                     pa.array(sizes, type=pa.int64()),
                     pa.array(nodes, type=pa.int64()),
                     *(pa.array(bits[:, i].view(np.int64)) for i in range(SIGNATURE_WORDS)),
+                    pa.array(signatures, type=pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(np.concatenate(firsts))),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "node", *SIGNATURE, "first"],
+                names=["doc_id", "text_key", "n_shingles", "node", *SIGNATURE, "signature", "first"],
             )
 
     return run
@@ -147,6 +158,24 @@ def _may_overlap(percent: int, left: str, right: str) -> Column:
     return differing * (100 + percent) <= total * (100 - percent)
 
 
+def _signatures_agree(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep pairs whose long signatures leave room for the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            possible = []
+            totals = batch.column("total").to_numpy()
+            for x, y, total in zip(batch.column("x"), batch.column("y"), totals, strict=True):
+                small, large = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
+                # The longer one folds to the shorter one's size.
+                folded = np.bitwise_xor.reduce(large.reshape(-1, len(small)), axis=0)
+                differing = int(np.bitwise_count(small ^ folded).sum())
+                possible.append(differing * (100 + percent) <= total * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(possible, type=pa.bool_()))
+
+    return run
+
+
 def _intersect(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,10 +198,15 @@ class _Verifier:
 
     def links(self, pairs: DataFrame, name: str) -> DataFrame:
         """Those of the distinct ``pairs`` (a, b) that are similar enough."""
-        pairs = self.work.save(pairs, f"{name}-pairs")
+        x = self.nodes.select(F.col("node").alias("a"), F.col("signature").alias("x"), F.col("n_shingles").alias("n"))
+        y = self.nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"), F.col("n_shingles").alias("m"))
+        signed = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("total"))
+        pairs = self.work.save(signed.mapInArrow(_signatures_agree(self.percent), "a long, b long"), f"{name}-pairs")
         needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = self.nodes.select("node", "doc_id", "text_key").join(needed, "node")
-        sources = self.docs.alias("d").join(
+        texts = self.work.save(self.nodes.select("node", "doc_id", "text_key").join(needed, "node"), f"{name}-texts")
+        # Most texts are not needed and stay where they are.
+        wanted = may_contain(texts.select("text_key"), texts.count(), F.col("text_key"))
+        sources = self.docs.where(wanted).alias("d").join(
             texts.alias("t"),
             F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("d.text_key") == F.col("t.text_key")),
         )
@@ -190,7 +224,7 @@ class _Verifier:
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
         )
         links = self.work.save(joined.mapInArrow(_intersect(self.percent), "a long, b long"), f"{name}-links")
-        self.work.drop(f"{name}-pairs", f"{name}-sets")
+        self.work.drop(f"{name}-pairs", f"{name}-texts", f"{name}-sets")
         return links
 
 
@@ -216,15 +250,15 @@ def join_similar(
     profiles = work.save(
         docs.mapInArrow(
             _profile(size, percent, frequent),
-            f"doc_id {id_type}, text_key long, n_shingles long, node long, {columns}, first array<long>",
+            f"doc_id {id_type}, text_key long, n_shingles long, node long, {columns}, signature binary, first array<long>",
         ),
         "profiles",
     )
-    of_node = [F.any_value(c).alias(c) for c in ("n_shingles", *SIGNATURE)]
+    of_node = [F.any_value(c).alias(c) for c in ("n_shingles", *SIGNATURE, "signature")]
     nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("source"), F.min("doc_id").alias("least_id"), *of_node
     )
-    nodes = work.save(nodes.select("node", "source.*", "least_id", "n_shingles", *SIGNATURE), "nodes")
+    nodes = work.save(nodes.select("node", "source.*", "least_id", "n_shingles", *SIGNATURE, "signature"), "nodes")
     verifier = _Verifier(docs, nodes, work, size, percent)
 
     tile = Window.partitionBy("shingle")

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chargewatch.session import scratch_path
 
 
+# Removes a query's shuffle files as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """Tables that one job writes for itself.
 
@@ -19,8 +23,13 @@ class Workspace:
         self.root = scratch_path(spark, name)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        """Write ``df`` and return it as read from there; its shuffle files go, as nothing needs them any more."""
+        path, before = f"{self.root}/{name}", self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

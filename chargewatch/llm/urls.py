@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargewatch.llm.bloom import may_contain
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BITS_PER_ENTRY = 16
-MAX_BLOCKS = 1 << 20  # of 8 bytes each
 
 
 def url_host(url: Column) -> Column:
@@ -29,25 +29,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """Four of a block's 64 bits."""
-    bits = F.xxhash64(key, F.lit(1))
-    masks = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(bits, 6 * i).bitwiseAND(63).cast("int")) for i in range(4)]
-    return masks[0].bitwiseOR(masks[1]).bitwiseOR(masks[2]).bitwiseOR(masks[3])
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row with the filter: an array of 64-bit blocks. ``keys`` has one column, ``key``."""
-    filled = keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
-    every = keys.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block"))
-    ordered = F.sort_array(F.collect_list(F.struct("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
-    return every.join(filled, "block", "left").agg(ordered["bits"].alias("filter"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page.
 
@@ -61,9 +42,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", def
         F.concat("host", "path").alias("key"), F.length("path").alias("depth"), F.length("host").alias("width"), "verdict"
     ).groupBy("key").agg(F.min(F.struct("verdict", "depth", "width")).alias("entry"))
     size = entries.agg(F.count(F.lit(1)).alias("n"), F.collect_set("entry.depth").alias("depths")).first()
-    blocks = 1
-    while blocks * 64 < size["n"] * BITS_PER_ENTRY and blocks < MAX_BLOCKS:
-        blocks *= 2
 
     url = F.col(url_column)
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)}).drop("rule", "verdict")
@@ -80,9 +58,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", def
         .where(F.length("path") >= F.col("depth"))
         .select("host", "path", F.concat("suffix", F.expr("substring(path, 1, depth)")).alias("key"))
     )
-    mask = _bits(F.col("key"))
-    blocked_filter = bloom_filter(entries.select("key"), blocks).scalar()
-    possible = fitting.where(F.get(blocked_filter, _block(F.col("key"), blocks)).bitwiseAND(mask) == mask)
+    possible = fitting.where(may_contain(entries.select("key"), size["n"], F.col("key")))
     exact = possible.join(entries, "key")
     best = exact.groupBy("host", "path").agg(
         F.max(F.struct(F.length("key").alias("n"), F.col("entry.width").alias("width"), "key", "entry.verdict")).alias("best")
