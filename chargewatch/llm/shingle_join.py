@@ -154,8 +154,9 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
 def _may_overlap(percent: int, left: str, right: str) -> Column:
     """Whether sizes and signatures leave room for the similarity: a bound, never too strict."""
     differing = sum((F.bit_count(F.col(f"{left}.{b}").bitwiseXOR(F.col(f"{right}.{b}"))) for b in SIGNATURE), F.lit(0))
-    total = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
-    return differing * (100 + percent) <= total * (100 - percent)
+    x, y = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
+    close = F.least(x, y) * 100 >= F.greatest(x, y) * percent
+    return close & (differing * (100 + percent) <= (x + y) * (100 - percent))
 
 
 def _signatures_agree(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
