@@ -4,25 +4,18 @@ from chargewatch.functions.expressions import (
     compact_instant,
     console_line,
     elapsed_ms,
-    fee_amount,
-    is_numeric_text,
     is_request,
     is_success,
     money,
     money_text,
-    percent_text_from_rate,
-    prefix_bucket,
-    rate_basis_points,
-    rate_text,
     utc_date,
-    whitespace_tokens,
 )
 from chargewatch.functions.schema import (
     LOG_FIELDS,
     REJECT_REASONS,
     REPORT_FIELDS,
     UNKNOWN_PROVINCE,
-    log_schema,
+    wrapped_log_schema,
 )
 
 __all__ = [
@@ -33,17 +26,10 @@ __all__ = [
     "compact_instant",
     "console_line",
     "elapsed_ms",
-    "fee_amount",
-    "is_numeric_text",
     "is_request",
     "is_success",
-    "log_schema",
+    "wrapped_log_schema",
     "money",
     "money_text",
-    "percent_text_from_rate",
-    "prefix_bucket",
-    "rate_basis_points",
-    "rate_text",
     "utc_date",
-    "whitespace_tokens",
 ]

@@ -16,8 +16,10 @@ from chargewatch.functions.schema import REQUEST_SERVICE, SUCCESS_CODE
 _NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Exactly 17 ASCII digits: yyyyMMddHHmmssSSS.
 _COMPACT_TIME = r"^[0-9]{17}$"
-# Fee amounts are held as exact decimals with six places.
-AMOUNT_TYPE = "decimal(24,6)"
+# A number that is not zero: a digit from 1 to 9 stands before any exponent.
+_NOT_ZERO = r"^[+-]?[0.]*[1-9]"
+# Fees and their sums are exact decimals: 26 digits before the point, 12 after it.
+AMOUNT_TYPE = "decimal(38,12)"
 MONEY_TYPE = "decimal(38,2)"
 
 
@@ -48,7 +50,15 @@ def sql_is_numeric_text(text: str) -> str:
 
 
 def sql_fee_amount(fee: str) -> str:
-    return f"CASE WHEN {sql_is_numeric_text(fee)} THEN try_cast({sql_trimmed(fee)} AS {AMOUNT_TYPE}) END"
+    """SQL text of a numeric fee's exact value; one too large for the type fails the job."""
+    amount = f"try_cast({sql_trimmed(fee)} AS {AMOUNT_TYPE})"
+    return f"CASE WHEN {sql_is_numeric_text(fee)} THEN coalesce({amount}, raise_error(concat('fee out of range: ', {fee}))) END"
+
+
+def sql_is_not_zero(fee: str) -> str:
+    """SQL text of whether a numeric fee differs from zero, however small it is."""
+    pattern = _NOT_ZERO.replace("\\", "\\\\")
+    return f"coalesce({sql_is_numeric_text(fee)} AND {sql_trimmed(fee)} RLIKE '{pattern}', false)"
 
 
 def sql_prefix_bucket(text: str, length: int) -> str:
@@ -65,12 +75,12 @@ def _sql_fixed_point(units: str, scale: int) -> str:
 
 
 def sql_rate_text(numerator: str, denominator: str) -> str:
-    """SQL text of :func:`rate_text`."""
+    """SQL text of a ratio with exactly four decimals, half up: ``0.6667``."""
     return _sql_fixed_point(sql_rate_basis_points(numerator, denominator), 4)
 
 
 def sql_percent_text(numerator: str, denominator: str) -> str:
-    """SQL text of :func:`percent_text_from_rate`."""
+    """SQL text of the four-decimal rate as a percent label: ``66.67%``."""
     return f"concat({_sql_fixed_point(sql_rate_basis_points(numerator, denominator), 2)}, '%')"
 
 
@@ -86,29 +96,8 @@ def is_success(result) -> Column:
     return F.coalesce(col(result) == SUCCESS_CODE, F.lit(False))
 
 
-def is_numeric_text(text) -> Column:
-    """True when the trimmed text is a finite decimal number ('', 'NaN', '1,000' are not)."""
-    trimmed = F.regexp_replace(col(text), r"^\s+|\s+$", "")
-    return F.coalesce(trimmed.rlike(_NUMERIC_TEXT), F.lit(False))
-
-
-def fee_amount(fee) -> Column:
-    """The fee text as an exact decimal, or null when it is not a number."""
-    trimmed = F.regexp_replace(col(fee), r"^\s+|\s+$", "")
-    return F.when(is_numeric_text(fee), trimmed.try_cast(AMOUNT_TYPE))
-
-
 # ---------------------------------------------------------------- time buckets
 
-def prefix_bucket(text, length: int) -> Column:
-    """The first ``length`` characters, or null when the text is shorter.
-
-    Time buckets are the text of the request id; no calendar check is made.
-    """
-    c = col(text)
-    return F.when(F.length(c) >= length, F.substring(c, 1, length))
-
-
 def compact_instant(text) -> Column:
     """Parse ``yyyyMMddHHmmssSSS`` as a UTC instant; null unless it is a real one.
 
@@ -137,42 +126,6 @@ def utc_date(ts) -> Column:
 
 # ---------------------------------------------------------------- numbers as text
 
-def rate_basis_points(numerator, denominator) -> Column:
-    """``numerator / denominator`` in units of 1/10000, rounded half up.
-
-    Integer arithmetic keeps the rounding exact; floating point and printf
-    style formatting disagree on values like 1/32.
-    """
-    n = col(numerator).cast("long")
-    d = col(denominator).cast("long")
-    return F.call_function("div", n * 20000 + d, d * 2)
-
-
-def _fixed_point(units, scale: int) -> Column:
-    """Non-negative integer ``units`` of 10**-scale written with ``scale`` decimals."""
-    u = col(units)
-    base = 10**scale
-    return F.concat(
-        F.call_function("div", u, F.lit(base)).cast("string"),
-        F.lit("."),
-        F.lpad(F.pmod(u, F.lit(base)).cast("string"), scale, "0"),
-    )
-
-
-def rate_text(numerator, denominator) -> Column:
-    """A ratio written with exactly four decimals, half up: ``0.6667``."""
-    return _fixed_point(rate_basis_points(numerator, denominator), 4)
-
-
-def percent_text_from_rate(numerator, denominator) -> Column:
-    """The four-decimal rate times 100 with two decimals and ``%``: ``66.67%``.
-
-    The rate is rounded first, so the percent label is exactly the rounded
-    rate's digits shifted by two places.
-    """
-    return F.concat(_fixed_point(rate_basis_points(numerator, denominator), 2), F.lit("%"))
-
-
 def money(amount) -> Column:
     """An exact amount rounded half up to two decimals."""
     return F.round(col(amount), 2).cast(MONEY_TYPE)
@@ -185,11 +138,6 @@ def money_text(amount) -> Column:
 
 # ---------------------------------------------------------------- text
 
-def whitespace_tokens(line) -> Column:
-    """The runs of non-white-space characters of a line."""
-    return F.regexp_extract_all(col(line), F.lit(r"\S+"), 0)
-
-
 def console_line(*parts) -> Column:
     """A report row as a console line: ``(a,b,c,d)`` with no spaces added."""
     return F.concat(F.lit("("), F.concat_ws(",", *[col(p).cast("string") for p in parts]), F.lit(")"))

@@ -86,13 +86,17 @@ HOUR_LEN = 10
 MINUTE_LEN = 12
 
 
-def log_schema(fields=LOG_FIELDS) -> T.StructType:
-    """All-text schema for the given log fields plus the corrupt-record column.
+def wrapped_log_schema(fields=LOG_FIELDS) -> T.StructType:
+    """Schema of ``{"record": [line], "end": 1}`` with the given log fields as text.
 
     Declaring the schema avoids an inference pass over the data and makes a
-    bare JSON number arrive as its literal text.
+    bare JSON number arrive as text.
     """
+    record = T.StructType([T.StructField(name, T.StringType()) for name in fields])
     return T.StructType(
-        [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+        [
+            T.StructField("record", T.ArrayType(record)),
+            T.StructField("end", T.IntegerType()),
+            T.StructField(CORRUPT_COLUMN, T.StringType()),
+        ]
     )

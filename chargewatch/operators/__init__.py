@@ -15,7 +15,6 @@ from chargewatch.operators.decode import (
     rejected_lines,
     request_lines,
     require_valid,
-    spread_lines,
     valid_lines,
 )
 from chargewatch.operators.latency import approx_quantiles, exact_quantiles, latency_stats, request_latency
@@ -42,7 +41,6 @@ __all__ = [
     "request_lines",
     "request_measures",
     "require_valid",
-    "spread_lines",
     "stale_rows",
     "top_k",
     "top_k_per_group",

@@ -29,13 +29,18 @@ from chargewatch.functions.schema import (
     MISSING_RESULT,
     MISSING_SERVICE,
     REQUEST_SERVICE,
-    log_schema,
+    wrapped_log_schema,
 )
 
 # Fields the reject rules read; they are always decoded.
 _RULE_FIELDS = ("serviceName", "bussinessRst", "chargefee", "requestId")
-# Amount fields some producers write as bare JSON numbers.
-NUMBER_FIELDS = ("chargefee", "shouldfee")
+# The parsed record, null unless the line is one JSON object.
+_OBJECT = "_object"
+_JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 # Flag column: the line parsed as a JSON object (blank lines do not).
 IS_OBJECT = "is_object"
 
@@ -56,7 +61,7 @@ def reject_reason_sql(min_request_id_len: int = DAY_LEN) -> str:
     """
     request = sql_is_request("serviceName")
     return f"""CASE
-      WHEN {CORRUPT_COLUMN} IS NOT NULL THEN '{MALFORMED_JSON}'
+      WHEN NOT {IS_OBJECT} AND coalesce(line RLIKE '\\\\S', false) THEN '{MALFORMED_JSON}'
       WHEN serviceName IS NULL THEN '{MISSING_SERVICE}'
       WHEN {request} AND bussinessRst IS NULL THEN '{MISSING_RESULT}'
       WHEN {request} AND {sql_is_success("bussinessRst")} AND NOT {sql_is_numeric_text("chargefee")}
@@ -71,39 +76,24 @@ def reject_reason(min_request_id_len: int = DAY_LEN) -> Column:
     return F.expr(reject_reason_sql(min_request_id_len))
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a narrow batch of lines over every core before parsing.
-
-    JSON parsing is the dominant cost of every report.  A scan of a few large
-    Parquet row groups yields fewer input partitions than the cluster has
-    cores; those lines are then dealt round-robin to as many partitions as
-    the cluster's default parallelism.  A scan of a large log already has far
-    more partitions than cores and is returned unchanged, so no shuffle is
-    added at scale.  Streams are returned unchanged.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+# Text that the JSON reader may have printed anew from a bare number.
+_REPRINTED = r"^(0|-?[0-9]+[.][0-9]+(E-?[0-9]+)?)$"
 
 
 def _field_text(name: str) -> str:
     """SQL text of a decoded field, keeping a bare number's literal text.
 
     The JSON reader returns a bare number re-printed (``1000.50`` becomes
-    ``1000.5``, ``1e3`` becomes ``1000.0``, ``-0`` becomes ``0``).  For the
-    amount fields, when the parsed text could be such a re-print, the literal
-    is read from the raw line with a pattern that only matches the key
-    outside string values, and kept only if it denotes the same number.
+    ``1000.5``, ``1e3`` becomes ``1000.0``, ``-0`` becomes ``0``).  When the
+    parsed text could be such a re-print, the literal is read from the raw
+    line with a pattern that only matches the key outside string values, and
+    kept only if it denotes the same number.
     """
-    if name not in NUMBER_FIELDS:
-        return name
     literal = f"""regexp_extract(line, '"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    value = f"{_OBJECT}.{name}"
     return (
-        f"CASE WHEN ({name} RLIKE '[.E]' OR {name} = '0') "
-        f"AND try_cast({literal} AS DOUBLE) = try_cast({name} AS DOUBLE) THEN {literal} ELSE {name} END"
+        f"CASE WHEN {value} RLIKE '{_REPRINTED}' "
+        f"AND try_cast({literal} AS DOUBLE) = try_cast({value} AS DOUBLE) THEN {literal} ELSE {value} END"
     )
 
 
@@ -114,36 +104,36 @@ def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DA
     rules' fields are always added).  The JSON is parsed exactly once per line:
     ``inline(array(from_json(...)))`` is a generator, which the optimizer does
     not inline into every field reference the way it does a plain projection.
-    Fields are text: a string's value, a bare number's literal text (see
-    :func:`_field_text` for the amount fields), null when absent or JSON
-    null.  All other columns of ``lines`` are kept.
+    The reader stops after the first complete value, so each line is parsed as
+    the only element of an array inside an object: text after the record, or a
+    second record, then breaks the whole.  Fields are text: a string's value, a
+    bare number's literal text, null when absent or JSON null.  All other
+    columns of ``lines`` are kept.
     """
     names = _ordered_fields(fields)
-    schema = log_schema(names)
-    parsed = spread_lines(lines).select(
-        "*",
-        F.inline(F.array(F.from_json(F.col("line"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))),
-    )
+    whole = F.concat(F.lit('{"record":['), F.col("line"), F.lit('],"end":1}'))
+    parsed = lines.select("*", F.inline(F.array(F.from_json(whole, wrapped_log_schema(names), _JSON_OPTIONS))))
+    single = f"{CORRUPT_COLUMN} IS NULL AND end = 1 AND size(record) = 1"
     passthrough = [f"`{c}`" for c in lines.columns if c not in names]
-    fields = [f"CASE WHEN {CORRUPT_COLUMN} IS NULL THEN {_field_text(name)} END AS {name}" for name in names]
-    is_object = f"{CORRUPT_COLUMN} IS NULL AND coalesce(line RLIKE '\\\\S', false) AS {IS_OBJECT}"
-    reason = f"{reject_reason_sql(min_request_id_len)} AS reject_reason"
-    return parsed.selectExpr(*passthrough, *fields, is_object, reason)
+    record = parsed.selectExpr(*passthrough, f"CASE WHEN {single} THEN record[0] END AS {_OBJECT}")
+    decoded = record.selectExpr(
+        *passthrough, *(f"{_field_text(name)} AS {name}" for name in names), f"{_OBJECT} IS NOT NULL AS {IS_OBJECT}"
+    )
+    return decoded.selectExpr("*", f"{reject_reason_sql(min_request_id_len)} AS reject_reason")
 
 
 def lines_that_may_contain(lines: DataFrame, text: str, ignore_case: bool = False) -> DataFrame:
     """Drop lines that cannot hold a JSON string value containing ``text``.
 
     A decoded string value appears literally in its line unless the writer
-    escaped characters as ``\\uXXXX``; lines with such escapes are kept for a
-    full parse.  The test runs on the raw text, before the JSON parser, so a
+    escaped characters; lines with a backslash are kept for a full parse.  The test runs on the raw text, before the JSON parser, so a
     report about one day, or about recharge requests only, parses only the
     lines that can matter.  It removes nothing the decoded filter would keep.
     With ``ignore_case`` the line is lower-cased first and ``text`` must be
     lower case.
     """
     line = F.lower(F.col("line")) if ignore_case else F.col("line")
-    return lines.where((F.instr(line, text) > 0) | (F.instr(F.col("line"), "\\u") > 0))
+    return lines.where((F.instr(line, text) > 0) | (F.instr(F.col("line"), "\\") > 0))
 
 
 def request_lines(lines: DataFrame) -> DataFrame:

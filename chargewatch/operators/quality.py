@@ -28,14 +28,14 @@ def daily_service_counts(decoded: DataFrame) -> DataFrame:
 def repeated_request_ids(decoded: DataFrame) -> DataFrame:
     """Request ids on two or more recharge request rows, valid or not.
 
-    Two aggregation steps: first per ``(request id, line text)`` so verbatim
-    copies collapse map-side, then per request id, where the number of
+    Two aggregation steps: first per request id and 256-bit digest of the
+    line, so verbatim copies collapse map-side and no text is sent, then per request id, where the number of
     first-step groups is the number of distinct line texts.
     """
     requests = decoded.where(
         F.col(IS_OBJECT) & F.coalesce(is_request("serviceName"), F.lit(False)) & F.col("requestId").isNotNull()
     )
-    per_text = requests.groupBy(F.col("requestId").alias("request_id"), "line").agg(
+    per_text = requests.groupBy(F.col("requestId").alias("request_id"), F.unhex(F.sha2("line", 256)).alias("text")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),

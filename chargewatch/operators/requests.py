@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargewatch.functions.expressions import (
     AMOUNT_TYPE,
     sql_fee_amount,
+    sql_is_not_zero,
     sql_is_request,
     sql_is_success,
     sql_prefix_bucket,
@@ -21,12 +22,13 @@ def recharge_requests(decoded: DataFrame) -> DataFrame:
     Input is the output of :func:`decode_log`.  Output columns:
 
     * ``request_id``, ``province_code``, ``result_code`` - text as written
+    * ``phoneno`` - the recharged number as written, null if it was not decoded
     * ``day``, ``hour``, ``minute`` - first 8, 10 and 12 characters of the
       request id, null when it is shorter (no calendar check)
     * ``is_success`` - result code exactly ``0000``
     * ``amount`` - the fee of a successful request as an exact decimal, else
       0; a failed request's fee is never read
-    * ``is_paid`` - the amount is not zero (negative fees count, ``-0`` does not)
+    * ``is_paid`` - a success whose fee is not zero (negative fees count, ``-0`` does not)
     """
     success = sql_is_success("bussinessRst")
     amount = f"CAST(CASE WHEN {success} THEN {sql_fee_amount('chargefee')} ELSE 0 END AS {AMOUNT_TYPE})"
@@ -35,10 +37,11 @@ def recharge_requests(decoded: DataFrame) -> DataFrame:
         "requestId AS request_id",
         "provinceCode AS province_code",
         "bussinessRst AS result_code",
+        "phoneno" if "phoneno" in decoded.columns else "CAST(NULL AS STRING) AS phoneno",
         f"{sql_prefix_bucket('requestId', DAY_LEN)} AS day",
         f"{sql_prefix_bucket('requestId', HOUR_LEN)} AS hour",
         f"{sql_prefix_bucket('requestId', MINUTE_LEN)} AS minute",
         f"{success} AS is_success",
         f"{amount} AS amount",
-        f"{amount} <> 0 AS is_paid",
+        f"{success} AND {sql_is_not_zero('chargefee')} AS is_paid",
     )

@@ -31,7 +31,7 @@ from chargewatch.operators.board import board_rows
 from chargewatch.operators.decode import decode_log
 from chargewatch.plans import reports
 from chargewatch.session import build_session, checkpoint_dir
-from chargewatch.sinks.files import land, read_landed, write_lines
+from chargewatch.sinks.files import land, read_landed, read_lines, write_lines
 from chargewatch.sinks.serving import ServingTable
 from chargewatch.sources.readers import read_board, read_landed_log, read_log_text, read_province_lines, read_province_text
 
@@ -58,14 +58,28 @@ LOG_REPORTS = {
     "arrival_lag_by_day": reports.arrival_lag_by_day,
     "daily_service_counts": reports.daily_service_counts,
     "failure_result_codes": reports.failure_result_codes,
+    "phone_recharge_frequency": reports.phone_recharge_frequency,
     "reject_reason_counts": reports.reject_reason_counts,
     "repeated_request_ids": reports.repeated_request_ids,
 }
 
 
-def _log(spark: SparkSession, args) -> DataFrame:
+# Reports about lines, not requests; the landed table holds no lines.
+LINE_REPORTS = {
+    "arrival_lag_by_day",
+    "daily_service_counts",
+    "latency_by_day_province",
+    "latency_quantiles",
+    "latency_quantiles_approx",
+    "reject_reason_counts",
+    "repeated_request_ids",
+    "request_latency",
+}
+
+
+def _log(spark: SparkSession, args, numbered: bool = False) -> DataFrame:
     if args.log_format == "text":
-        return read_log_text(spark, args.log)
+        return read_log_text(spark, args.log, numbered)
     if args.log_format == "landed":
         return read_landed(spark, args.log)
     return read_landed_log(spark, args.log)
@@ -131,17 +145,20 @@ def run_minute_volume(spark: SparkSession, args, out=sys.stdout) -> None:
     lines = reports.minute_report_lines(report)
     if args.out:
         write_lines(lines, args.out)
+        lines = read_lines(spark, args.out)
     if args.print:
         _print_lines(lines, out)
 
 
 def run_land(spark: SparkSession, args, out=sys.stdout) -> None:
     """Land valid lines by day and quarantine the rest under ``--out`` (``--strict``: fail instead)."""
-    land(decode_log(_log(spark, args), LOG_FIELDS), args.out, strict=args.strict)
+    land(decode_log(_log(spark, args, numbered=True), LOG_FIELDS), args.out, strict=args.strict)
 
 
 def run_report(spark: SparkSession, args, out=sys.stdout) -> None:
     """Write one named report as Parquet to ``--out``."""
+    if args.log_format == "landed" and args.name in LINE_REPORTS:
+        raise SystemExit(f"{args.name} needs the raw log lines, which the landed table does not hold")
     if args.name in LOG_REPORTS:
         df = LOG_REPORTS[args.name](_log(spark, args))
     else:

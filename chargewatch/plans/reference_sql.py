@@ -300,6 +300,12 @@ DAILY_SERVICE_COUNTS_SQL = "WITH " + _decoded(8) + """
 SELECT """ + _utc_day("received_at") + """ AS received_day, serviceName AS service_name, count(*)::BIGINT AS lines
 FROM decoded WHERE is_object AND serviceName IS NOT NULL GROUP BY 1, 2"""
 
+PHONE_RECHARGE_FREQUENCY_SQL = "WITH " + _decoded(8) + """
+SELECT left(requestId, 8) AS day, phoneno, count(*)::BIGINT AS recharge_count
+FROM decoded WHERE reject_reason IS NULL AND """ + _IS_REQUEST + """ AND bussinessRst = '0000'
+  AND regexp_matches(trim(chargefee), '^[+-]?[0.]*[1-9]')
+GROUP BY 1, 2"""
+
 REPEATED_REQUEST_IDS_SQL = "WITH " + _decoded(8) + """
 SELECT requestId AS request_id, count(*)::BIGINT AS rows, count(DISTINCT line)::BIGINT AS distinct_lines,
   min(received_at) AS first_received, max(received_at) AS last_received

@@ -93,6 +93,19 @@ def named_requests(log: DataFrame, province_lines: DataFrame, min_request_id_len
     return attach_province(requests(log, min_request_id_len), province_dimension(province_lines))
 
 
+def phone_recharge_frequency(log: DataFrame) -> DataFrame:
+    """Paid recharges per day and recharged phone number, as written.
+
+    Counts are combined before the shuffle, so a number that recharges very
+    often sends one row per task.
+    """
+    if is_landed_table(log):
+        rows = recharge_requests(landed_records(log))
+    else:
+        rows = recharge_requests(decode_log(request_lines(log), (*REPORT_FIELDS, "phoneno")))
+    return rows.where("is_paid").groupBy("day", "phoneno").agg(F.count(F.lit(1)).alias("recharge_count"))
+
+
 # ---------------------------------------------------------------- failure reports
 
 def daily_failure_stats(log: DataFrame, province_lines: DataFrame) -> DataFrame:

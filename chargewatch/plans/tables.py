@@ -145,6 +145,11 @@ def approx_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_requests(_log(spark, data_dir))
 
 
+def phone_recharge_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recharges per day and phone number, to watch the few that recharge very often."""
+    return reports.phone_recharge_frequency(_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- latency
 
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:

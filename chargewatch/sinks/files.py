@@ -24,6 +24,7 @@ _OUTCOME_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
         *[T.StructField(name, T.StringType()) for name in LOG_FIELDS],
         T.StructField("reject_reason", T.StringType()),
+        T.StructField("outcome", T.StringType()),
         T.StructField("day", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
@@ -104,13 +105,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _read_outcome(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    return spark.read.schema(_OUTCOME_SCHEMA).parquet(root).where(F.col("outcome") == outcome)
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landed table under ``root`` (partitioned by ``day``)."""
-    path = f"{root.rstrip('/')}/outcome={LANDED}"
-    return spark.read.schema(_OUTCOME_SCHEMA).option("basePath", path).parquet(path).select(*LANDED_COLUMNS)
+    """The landed table under ``root`` (partitioned by ``day``).
+
+    A partition cannot tell an empty day from none, so those few rows get
+    theirs back from the request id; a filter on one day still reads only that
+    day's partition.
+    """
+    rows = _read_outcome(spark, root, LANDED)
+    without = rows.where("day IS NULL").withColumn("day", F.when(F.col("requestId").isNotNull(), F.lit("")))
+    return rows.where("day IS NOT NULL").union(without).select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined lines under ``root`` with their reject reason."""
-    path = f"{root.rstrip('/')}/outcome={QUARANTINE}"
-    return spark.read.schema(_OUTCOME_SCHEMA).option("basePath", path).parquet(path).select(*QUARANTINE_COLUMNS)
+    return _read_outcome(spark, root, QUARANTINE).select(*QUARANTINE_COLUMNS)

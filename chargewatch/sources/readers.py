@@ -94,9 +94,15 @@ def read_text_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return _raw_text(reader.load(source_dir))
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON-lines service log files, shaped like the landed log table."""
-    return numbered_text_lines(spark, path)
+def read_log_text(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Raw JSON-lines service log files, shaped like the landed log table.
+
+    Without ``numbered``, ``line_no`` is null and the files are read only once.
+    """
+    if numbered:
+        return numbered_text_lines(spark, path)
+    line_no = F.lit(None).cast("long").alias("line_no")
+    return _raw_text(spark.read.text(path)).select("source_file", line_no, "received_at", "line")
 
 
 def read_province_text(spark: SparkSession, path: str) -> DataFrame:

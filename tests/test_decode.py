@@ -142,3 +142,32 @@ def test_bare_number_fees_keep_their_literal_text(spark):
         (None, None),
         ("2.50E+2", None),
     ]
+
+
+def test_text_that_is_not_one_json_object_is_malformed(spark):
+    # Made-up lines: each is broken in its own way.
+    good = '{"serviceName":"payNotifyReq"}'
+    broken = [good + " trailing", good + good, good + "," + good, good + "}", good + "]", good + ',"q":1', "null", "5"]
+    broken += ["{'serviceName':'payNotifyReq'}", '{"serviceName":NaN}', "[" + good + "]", '"text"']
+    lines = spark.createDataFrame([(x,) for x in [*broken, good, " ", None]], "line string")
+    found = {r.line: (r.is_object, r.reject_reason) for r in decode_log(lines).collect()}
+    assert {x: found[x] for x in broken} == {x: (False, "malformed_json") for x in broken}
+    assert found[good] == (True, None)
+    assert found[" "] == found[None] == (False, "missing_service")
+
+
+def test_every_bare_number_keeps_its_literal_text(spark):
+    lines = spark.createDataFrame([('{"serviceName":"payNotifyReq","sysId":1.50,"serverPort":1.5e3,"orderId":-0}',)], "line string")
+    row = decode_log(lines).first()
+    assert (row.sysId, row.serverPort, row.orderId) == ("1.50", "1.5e3", "-0")
+
+
+def test_very_large_and_very_small_fees_are_paid(spark):
+    from decimal import Decimal
+
+    from chargewatch.operators.requests import recharge_requests
+
+    lines = spark.createDataFrame([(req(chargefee=x),) for x in ("1e20", "0.0000001", "1e-40", "0e5", "-0.00")], "line string")
+    rows = recharge_requests(decode_log(lines)).collect()
+    assert [r.is_paid for r in rows] == [True, True, True, False, False]
+    assert [r.amount for r in rows[:2]] == [Decimal("1e20"), Decimal("1e-7")]

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import money_text, percent_text_from_rate, rate_text, sql_percent_text, sql_rate_text
+from chargewatch.functions.expressions import money_text, sql_percent_text, sql_rate_text
 
 
 def _expected(f, n):
@@ -21,15 +21,12 @@ def test_every_fraction_up_to_300(spark):
     out = df.select(
         "f",
         "n",
-        rate_text("f", "n").alias("rate"),
-        percent_text_from_rate("f", "n").alias("percent"),
         F.expr(sql_rate_text("f", "n")).alias("sql_rate"),
         F.expr(sql_percent_text("f", "n")).alias("sql_percent"),
     ).collect()
     assert len(out) == len(pairs)
     for r in out:
-        rate, percent = _expected(r.f, r.n)
-        assert (r.rate, r.percent, r.sql_rate, r.sql_percent) == (rate, percent, rate, percent), (r.f, r.n)
+        assert (r.sql_rate, r.sql_percent) == _expected(r.f, r.n), (r.f, r.n)
 
 
 def test_money_text(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,11 +52,12 @@ def test_log_only_reports_from_landed_table(inputs):
         assert rows_of(build(landed).collect()) == rows_of(build(log).collect())
 
 
-def test_one_day_reads_one_partition(inputs):
+def test_one_day_reads_one_partition(spark, inputs):
     log, landed, provinces = inputs
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else the plan's text leaves filters out
     day = reports.requests(log).groupBy("day").count().orderBy(F.desc("count"), "day").first().day
     from_landed = reports.top_failures_for_day(landed, provinces, day)
     assert rows_of(from_landed.collect()) == rows_of(reports.top_failures_for_day(log, provinces, day).collect())
     plan = from_landed._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan and day in plan
+    assert re.search(rf"PartitionFilters: \[[^\]]*\(day#\d+ = {day}\)", plan)
     assert "from_json" not in plan

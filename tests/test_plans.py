@@ -52,11 +52,9 @@ def test_day_filter_stays_next_to_the_parse(inputs):
     assert "20240315" in plan
 
 
-def test_only_narrow_inputs_are_spread_before_parsing(spark):
-    from chargewatch.operators.decode import spread_lines
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).selectExpr("CAST(id AS STRING) AS line").coalesce(1)
-    wide = spark.range(100).selectExpr("CAST(id AS STRING) AS line").repartition(cores * 2)
-    assert spread_lines(narrow).rdd.getNumPartitions() == cores
-    assert spread_lines(wide) is wide
+def test_building_a_report_runs_no_job(spark, inputs):
+    log, provinces = inputs
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "")
+    reports.minute_recharge_volume(log, provinces)
+    assert not tracker.getJobIdsForGroup("building")

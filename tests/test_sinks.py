@@ -162,3 +162,17 @@ def test_strict_landing_fails_on_an_invalid_line(spark, tmp_path):
     valid = _log(spark).where("line_no < 3")
     land(decode_log(valid, LOG_FIELDS), str(tmp_path / "ok"), strict=True)
     assert read_landed(spark, str(tmp_path / "ok")).count() == 3
+
+
+def test_landing_keeps_an_empty_day_apart_from_none(spark, tmp_path):
+    from chargewatch.functions.schema import LANDED_LOG_SCHEMA
+    from chargewatch.operators.decode import decode_log
+
+    lines = ['{"serviceName":"payNotifyReq","requestId":""}', '{"serviceName":"payNotifyReq"}']
+    log = spark.createDataFrame([("f", i, None, x) for i, x in enumerate(lines)], LANDED_LOG_SCHEMA)
+    root = str(tmp_path / "landed")
+    land(decode_log(log), root)
+    assert [r.day for r in read_landed(spark, root).orderBy("line_no").collect()] == ["", None]
+    assert read_quarantine(spark, root).count() == 0
+    land(decode_log(log.limit(0)), root)
+    assert read_landed(spark, root).count() == read_quarantine(spark, root).count() == 0
