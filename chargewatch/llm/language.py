@@ -25,7 +25,7 @@ from chargewatch.llm.blocks import mix, text_blocks
 UNDETERMINED = "und"
 GRAM_BYTES = 4
 HASHES = 3
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 WORD = 64  # languages in one table column
 
 # Bytes an n-gram may hold: a blank, a-z and everything beyond ASCII.

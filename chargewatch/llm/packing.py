@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # The split pattern that belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 # A blank between white space (or at the end of the text) belongs to a longer
 # run, which is one unit for the tokenizer.
@@ -43,7 +43,7 @@ class _PieceCache(dict):
     are those of its words, and frequent words are looked up, not encoded.
     """
 
-    LIMIT = 400_000
+    LIMIT = 200_000
     LONGEST = 40
 
     def __init__(self, encode: Callable[[str], bytes]):

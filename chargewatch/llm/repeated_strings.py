@@ -33,7 +33,7 @@ from chargewatch.llm.blocks import mix, text_blocks
 from chargewatch.llm.staging import Workspace
 
 ANCHOR = 40
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Longer texts are scanned piece by piece.
 PIECE = 1 << 19
 STRINGS = 16  # in a block

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from chargewatch.llm.blocks import text_blocks
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 STATISTICS = (
     "words",
     "word_length",

@@ -67,7 +67,8 @@ def rebalance(totals: DataFrame, shards: int, current: DataFrame | None = None,
         sized = sized.withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")))
     in_shard = Window.partitionBy("shard").orderBy(F.desc("slot_bytes"), "virtual_slot")
     share = F.sum("slot_bytes").over(Window.partitionBy()) / shards
-    kept = F.col("shard").isNotNull() & (F.sum("slot_bytes").over(in_shard) <= share)
+    within = (F.sum("slot_bytes").over(in_shard) <= share) | (F.col("slot_bytes") == 0)
+    kept = F.col("shard").isNotNull() & within
     marked = sized.withColumn("kept", kept)
     moved = F.when(
         ~F.col("kept"), F.struct((-F.col("slot_bytes")).alias("order"), "virtual_slot", "slot_bytes")

@@ -32,7 +32,7 @@ from chargewatch.llm.bloom import may_contain
 from chargewatch.llm.components import connected_components
 from chargewatch.llm.staging import Workspace
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SIGNATURE_WORDS = 8
 SIGNATURE = [f"bits{i}" for i in range(SIGNATURE_WORDS)]
 # Shingles in more than this share of the documents count as frequent.
@@ -44,7 +44,7 @@ _FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 class _WordHashes(dict):
     """64-bit hashes of words, kept for the next time."""
 
-    LIMIT = 1_000_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> int:
         import xxhash
@@ -89,7 +89,7 @@ def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(size)
-        for block in text_blocks(batches, "text", 3 * BLOCK_BYTES):
+        for block in text_blocks(batches, "text", 4 * BLOCK_BYTES):
             found = [shingles(text) for text in block.column("text").to_pylist() if text]
             values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             often = n >= max(3, FREQUENT * len(found))

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chargewatch.session import scratch_path
 
 
-# Removes a query's shuffle files as soon as it has ended.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: remove the query's shuffle files as soon as it has
+# ended, and hand texts to Python in batches that fit beside the JVM's heap.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 class Workspace:
@@ -24,12 +28,15 @@ class Workspace:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it as read from there; its shuffle files go, as nothing needs them any more."""
-        path, before = f"{self.root}/{name}", self.spark.conf.get(SHUFFLE_CLEANUP)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        path, conf = f"{self.root}/{name}", self.spark.conf
+        before = {key: conf.get(key) for key in WRITE_CONF}
+        for key, value in WRITE_CONF.items():
+            conf.set(key, value)
         try:
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+            for key, value in before.items():
+                conf.set(key, value)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
