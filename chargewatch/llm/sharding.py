@@ -50,7 +50,7 @@ def rebalance(totals: DataFrame, shards: int, current: DataFrame | None = None,
     """The slot-to-shard map ``virtual_slot, shard`` for these slot totals.
 
     Without ``current`` all slots are dealt anew.  With it, a slot stays where
-    it is as long as its shard exists and the slots before it leave the shard
+    it is as long as its shard exists and the smaller slots there leave the shard
     within its even share; only the rest move.  Slots without data are mapped
     too, so later records find a shard.  ``totals`` may be empty.
     """
@@ -65,7 +65,7 @@ def rebalance(totals: DataFrame, shards: int, current: DataFrame | None = None,
     else:
         sized = sized.join(current.select("virtual_slot", "shard"), "virtual_slot", "left")
         sized = sized.withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")))
-    in_shard = Window.partitionBy("shard").orderBy(F.desc("slot_bytes"), "virtual_slot")
+    in_shard = Window.partitionBy("shard").orderBy("slot_bytes", "virtual_slot")
     share = F.sum("slot_bytes").over(Window.partitionBy()) / shards
     within = (F.sum("slot_bytes").over(in_shard) <= share) | (F.col("slot_bytes") == 0)
     kept = F.col("shard").isNotNull() & within
