@@ -16,6 +16,7 @@ from chargewatch.llm import (
     language,
     nearest,
     packing,
+    pieces,
     quality_rules,
     repeated_strings,
     rule_ensemble,
@@ -102,6 +103,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the checksum of the text that they decode to.
+
+    The vocabulary writes a blank as U+2581, so that character comes back as one.
+    """
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(table(spark, data_dir, "documents"), model_file)
+    return pieces.decode(encoded, model_file).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the labelled documents."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")

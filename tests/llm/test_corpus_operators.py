@@ -14,6 +14,7 @@ from chargewatch.llm import (
     language,
     nearest,
     packing,
+    pieces,
     quality_rules,
     repeated_strings,
     rule_ensemble,
@@ -200,3 +201,28 @@ def test_pieces_join_to_the_tokenizers_ids(docs):
             current = []
     assert found == want
     assert packing.pack(docs.limit(0), os.environ["TOKENIZER_DIR"]).count() == 0
+
+
+def test_piece_ids_match_the_library_wherever_texts_are_cut(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(7)
+    # Made-up texts without blanks, with runs of them, and with characters outside the vocabulary.
+    alphabets = ["ab", "a", " ", "the inaod ", "é中漢😀a\n\t \u2581", "0123456789abcdef", "<0x1A> "]
+    odd = ["".join(rng.choices(letters, k=n)) for letters in alphabets for n in (78, 79, 80, 333)]
+    rows = [(i, text, 1, "x") for i, text in enumerate([*texts(), *odd])]
+    rows += [rows[0], (None, odd[-1], None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, chunk int, text_key string")
+    library = SentencePieceProcessor(model_file=model_file)
+    want = [(i, library.encode(t or ""), (t or "").replace("\u2581", " ")) for i, t, *_ in rows]
+    decoded = pieces.decode(pieces.encode(docs, model_file, chunk_chars=40), model_file).collect()
+    found = [(r.doc_id, np.frombuffer(r.token_ids, "<u4").tolist(), r.text) for r in decoded]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert pieces.encode(docs.limit(0), model_file).count() == 0
+
+
+def test_transfers_combine_in_any_grouping():
+    a, b, c = {((0, 0), (1, 2))}, {((1, 2), (3, 0)), ((1, 1), (2, 0))}, {((3, 0), (0, 0)), ((2, 0), (0, 0))}
+    assert pieces.combine(pieces.combine(a, b), c) == pieces.combine(a, pieces.combine(b, c)) == {((0, 0), (0, 0))}
+    assert pieces.cut_states([a, b, c]) == [(0, 0), (1, 2), (3, 0), (0, 0)]
