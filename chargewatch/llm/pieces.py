@@ -35,7 +35,7 @@ from chargewatch.llm.blocks import text_blocks
 from chargewatch.llm.staging import Workspace
 
 BLOCK_BYTES = 1 << 20
-CHUNK_CHARS = 1 << 16
+CHUNK_CHARS = 1 << 14
 DECODED_IDS = 1 << 16  # ids handed to the decoder at once
 EDGE = (0, 0)  # the state at both ends of a text
 
