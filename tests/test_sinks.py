@@ -130,28 +130,53 @@ def test_serving_table_keeps_only_recent_versions_it_wrote(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == MERGED
 
 
-def test_day_partitioned_table_rewrites_only_touched_days(spark, tmp_path):
+def _volume_table(spark, root, key=("minute", "province"), **options):
     from pyspark.sql import types as T
 
     from chargewatch.sinks import DayPartitionedTable
 
     schema = T.StructType([T.StructField("minute", T.StringType()), T.StructField("province", T.StringType()),
                            T.StructField("n", T.LongType())])
-    table = DayPartitionedTable(spark, str(tmp_path / "volume"), schema, "substring(minute, 1, 8)")
+    return DayPartitionedTable(spark, str(root), schema, key, "substring(minute, 1, 8)", **options)
+
+
+def _upsert(table, rows, batch_id):
+    table.upsert(table.spark.createDataFrame(rows, table.schema), batch_id)
+
+
+def test_keyed_table_keeps_the_newest_values_when_a_write_is_cut_off(spark, tmp_path):
+    table = _volume_table(spark, tmp_path / "volume")
     assert table.read().count() == 0
-    first = [("202403010000", "A", 1), ("202403010001", "B", 2), ("202403020000", "A", 3)]
-    table.upsert(spark.createDataFrame(first, schema), ("minute", "province"))
-    day2 = tmp_path / "volume" / "part_day=20240302"
-    before = sorted((p.name, p.stat().st_mtime_ns) for p in day2.iterdir())
+    _upsert(table, [("202403010000", "A", 1), ("202403010001", "B", 2), ("202403020000", "A", 3)], 0)
     change = [("202403010000", "A", 5), ("202403010002", "C", 1)]
-    for _ in range(2):
-        table.upsert(spark.createDataFrame(change, schema), ("minute", "province"))
-    assert sorted(map(tuple, table.read().collect())) == sorted(
-        [("202403010000", "A", 5), ("202403010001", "B", 2), ("202403010002", "C", 1), ("202403020000", "A", 3)]
-    )
-    assert sorted((p.name, p.stat().st_mtime_ns) for p in day2.iterdir()) == before
-    table.replace_days(spark.createDataFrame([("202403020005", "Z", 9)], schema))
-    assert sorted(r.minute for r in table.read().collect()) == ["202403010000", "202403010001", "202403010002", "202403020005"]
+    _upsert(table, change, 1)
+    # As if the job had stopped in the middle of writing the batch.
+    (tmp_path / "volume" / "folder=changes-0000000001" / "_SUCCESS").unlink()
+    assert sorted(r.n for r in table.read().collect()) == [1, 2, 3]
+    _upsert(table, change, 1)
+    want = [("202403010000", "A", 5), ("202403010001", "B", 2), ("202403010002", "C", 1), ("202403020000", "A", 3)]
+    assert sorted(map(tuple, table.read().collect())) == want
+    days = spark.createDataFrame([("20240302",)], "day string")
+    one_day = table.read_days(days)
+    assert [tuple(r) for r in one_day.collect()] == want[3:]
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "part_day" in plan.partition("PartitionFilters: ")[2].partition("]")[0]
+
+
+def test_keyed_table_replaces_all_rows_of_a_key(spark, tmp_path):
+    table = _volume_table(spark, tmp_path / "top", key=("minute",))
+    _upsert(table, [("202403010000", "A", 1), ("202403010000", "B", 2)], 0)
+    _upsert(table, [("202403010000", "C", 3)], 1)
+    assert [r.province for r in table.read().collect()] == ["C"]
+
+
+def test_keyed_table_stays_small_over_many_batches(spark, tmp_path):
+    table = _volume_table(spark, tmp_path / "volume", compact_every=2)
+    for batch in range(9):
+        _upsert(table, [("202403010000", "A", batch), (f"20240301000{batch}", "B", batch)], batch)
+    assert len(list((tmp_path / "volume").iterdir())) <= 6
+    _upsert(table, [("202403010000", "A", 8), ("202403010008", "B", 8)], 8)  # replayed
+    assert sorted((r.province, r.n) for r in table.read().collect()) == [("A", 8), *(("B", n) for n in range(9))]
 
 
 def test_strict_landing_fails_on_an_invalid_line(spark, tmp_path):
