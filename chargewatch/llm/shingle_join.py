@@ -23,13 +23,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.llm.blocks import mix, text_blocks
 from chargewatch.llm.bloom import may_contain
 from chargewatch.llm.components import connected_components
+from chargewatch.llm.shingles import shingle_sets
 from chargewatch.llm.staging import Workspace
 
 BLOCK_BYTES = 4 << 20
@@ -38,45 +38,6 @@ SIGNATURE = [f"bits{i}" for i in range(SIGNATURE_WORDS)]
 # Shingles in more than this share of the documents count as frequent.
 FREQUENT = 5e-4
 
-_FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, kept for the next time."""
-
-    LIMIT = 200_000
-
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingler(size: int) -> Callable[[str], np.ndarray]:
-    """A function from a text to the sorted distinct hashes of its word n-grams.
-
-    Words are what ASCII white space separates, with A-Z in lower case.  A
-    text with fewer than ``size`` words has one shingle of all of them.
-    """
-    hashes = _WordHashes()
-
-    def shingles(text: str) -> np.ndarray:
-        words = text.encode().lower().split()
-        if not words:
-            return np.zeros(0, dtype=np.uint64)
-        found = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-        width = min(size, len(words))
-        n = len(words) - width + 1
-        total = np.full(n, width, dtype=np.uint64)
-        for i in range(width):
-            total += found[i : i + n] * _FACTORS[i]
-        return np.unique(mix(total))
-
-    return shingles
-
 
 def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Hashes of shingles in many documents.
@@ -88,11 +49,10 @@ def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = shingler(size)
         for block in text_blocks(batches, "text", 4 * BLOCK_BYTES):
-            found = [shingles(text) for text in block.column("text").to_pylist() if text]
-            values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            often = n >= max(3, FREQUENT * len(found))
+            found, _ = shingle_sets(block.column("text"), size)
+            values, n = np.unique(found, return_counts=True)
+            often = n >= max(3, FREQUENT * block.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"]
             )
@@ -109,41 +69,47 @@ def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8))
 
 
+def _short_signatures(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each text's signature of ``SIGNATURE_WORDS`` numbers, from all texts' shingles."""
+    bits = 64 * SIGNATURE_WORDS
+    row = np.repeat(np.arange(len(sizes)) * bits, sizes)
+    flips = np.bincount(row + (found & np.uint64(bits - 1)).astype(np.int64), minlength=bits * len(sizes)) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(-1, SIGNATURE_WORDS)
+
+
 def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, common, seen = shingler(size), frequent.value, set()
+        common, seen = frequent.value, set()
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            sizes, nodes, firsts, signatures = [], [], [], []
-            bits = np.zeros((block.num_rows, SIGNATURE_WORDS), dtype=np.uint64)
-            for row, text in enumerate(block.column("text").to_pylist()):
-                found = shingles(text or "")
-                n = len(found)
-                node = int(mix(found + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)) if n else None
-                first, signature = found[:0], None
-                if n:
-                    bits[row] = _signature(found, 64 * SIGNATURE_WORDS).view(np.uint64)
-                    signature = _signature(found, max(64, 1 << (2 * n - 1).bit_length())).tobytes()
-                    if node not in seen:  # copies in one task meet others once
-                        seen.add(node)
-                        known = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found if len(common) else np.zeros(n, bool)
-                        needed = n - -(-n * percent // 100) + 1
-                        first = np.concatenate([found[~known], found[known]])[:needed]
-                sizes.append(n)
-                nodes.append(node)
+            found, ends = shingle_sets(block.column("text"), size)
+            sizes = np.diff(ends, prepend=0)
+            sums = np.cumsum(mix(found + np.repeat(sizes, sizes).astype(np.uint64)), dtype=np.uint64)
+            nodes = np.diff(np.concatenate([np.zeros(1, np.uint64), sums])[ends], prepend=np.uint64(0)).view(np.int64)
+            place = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
+            known = common[place] == found if len(common) else np.zeros(len(found), dtype=bool)
+            bits = _short_signatures(found, sizes)
+            firsts, signatures = [], []
+            for node, n, end in zip(nodes.tolist(), sizes.tolist(), ends.tolist(), strict=True):
+                own, often = found[end - n : end], known[end - n : end]
+                first = own[:0]
+                if n and node not in seen:  # copies in one task meet others once
+                    seen.add(node)
+                    needed = n - -(-n * percent // 100) + 1
+                    first = np.concatenate([own[~often], own[often]])[:needed]
                 firsts.append(first.view(np.int64))
-                signatures.append(signature)
+                signatures.append(_signature(own, max(64, 1 << (2 * n - 1).bit_length())).tobytes() if n else None)
             if len(seen) > 1_000_000:
                 seen.clear()
-            ends = np.cumsum([0, *map(len, firsts)])
+            edges = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
                     block.column("text_key"),
-                    pa.array(sizes, type=pa.int64()),
-                    pa.array(nodes, type=pa.int64()),
+                    pa.array(sizes),
+                    pa.array(nodes, mask=sizes == 0),
                     *(pa.array(bits[:, i].view(np.int64)) for i in range(SIGNATURE_WORDS)),
                     pa.array(signatures, type=pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(np.concatenate(firsts))),
+                    pa.ListArray.from_arrays(pa.array(edges, type=pa.int32()), pa.array(np.concatenate(firsts))),
                 ],
                 names=["doc_id", "text_key", "n_shingles", "node", *SIGNATURE, "signature", "first"],
             )
@@ -214,10 +180,10 @@ class _Verifier:
         size = self.size
 
         def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shingles = shingler(size)
             for block in text_blocks(batches, "text", BLOCK_BYTES):
-                found = [shingles(text).tobytes() for text in block.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([block.column("node"), pa.array(found, pa.binary())], names=["node", "shingles"])
+                found, ends = shingle_sets(block.column("text"), size)
+                sets = [own.tobytes() for own in np.split(found, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([block.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
         sets = sources.select("t.node", "d.text").mapInArrow(arrays, "node long, shingles binary")
         sets = self.work.save(sets.dropDuplicates(["node"]), f"{name}-sets")
