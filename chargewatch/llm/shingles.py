@@ -75,7 +75,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     n = np.where(n_words >= size, n_words - size + 1, np.minimum(n_words, 1))
     ends = np.cumsum(n)
     first, begins = last - n_words, ends - n
-    start = np.arange(ends[-1]) + np.repeat(first - begins, n)  # the first word of each shingle
+    start = np.arange(n.sum()) + np.repeat(first - begins, n)  # the first word of each shingle
     padded = np.concatenate([hashes, np.zeros(size, dtype=np.uint64)])
     total = np.full(len(start), size, dtype=np.uint64)
     for i in range(size):
