@@ -1,14 +1,18 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 A rule rejects a document when one of its signals, say the share of symbols,
-exceeds a cutoff.  The cutoffs are not guessed: among labelled good documents
-that no rule was made from, each possible cutoff rejects some number of
-documents wrongly, and an exact binomial test tells whether its true rate of
-false rejections can still be above the allowed risk.  In every stratum of
-text length the strictest cutoff that passes is taken.  The level of the tests
-is divided by their number, so that all chosen cutoffs keep their promise
-together; a signal with too few labelled documents gets no cutoff and rejects
-nothing.
+exceeds a cutoff.  The cutoffs are not guessed.  In every stratum of text
+length the rules are tightened step by step, in an order fixed beforehand: each
+step lowers one signal's cutoff.  Among the stratum's labelled good documents
+all rules together reject some number wrongly, and an exact binomial test tells
+whether their true rate of false rejections can still be above the allowed
+risk.  The first step that fails ends the tightening, so the tests of one
+stratum need no correction for their number, and few labels suffice.
+
+The order must not depend on the good documents that it is tested with.  It
+comes from those of the other strata, cheapest step first, and from the
+labelled bad documents: of equally cheap signals, the one that catches most of
+them goes first.
 
 Everything runs on built-in Spark functions: one pass over the texts and no
 shuffle of them.
@@ -125,32 +129,61 @@ def chance_of_at_most(k: Column, n: Column, risk: float) -> Column:
     return F.when(k < n * risk, total).otherwise(F.lit(1.0))
 
 
-def choose_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
+def _step_orders(labelled: DataFrame) -> list[list[tuple[str, float]]]:
+    """For each stratum all (signal, cutoff) steps in the order in which they are tried."""
+    signals = _signals()
+    steps = [(name, cutoff) for name, cutoffs in SIGNALS.items() for cutoff in sorted(cutoffs, reverse=True)]
+    over = [F.count_if(signals[name] > cutoff).alias(f"over_{i}") for i, (name, cutoff) in enumerate(steps)]
+    counts = labelled.groupBy(_stratum().alias("stratum"), (F.col("quality") == 1).alias("good")).agg(*over).collect()
+    caught = {
+        name: sum(row[f"over_{i}"] for row in counts if not row.good for i, step in enumerate(steps) if step[0] == name)
+        for name in SIGNALS
+    }
+
+    def order(stratum: int) -> list[tuple[str, float]]:
+        others = [row for row in counts if row.good and row.stratum != stratum]
+        wrong = {step: sum(row[f"over_{i}"] for row in others) for i, step in enumerate(steps)}
+        # Sorting is stable, so a signal's cutoffs stay in order, the loosest first.
+        return sorted(steps, key=lambda step: (wrong[step], -caught[step[0]], list(SIGNALS).index(step[0])))
+
+    return [order(stratum) for stratum in range(len(LENGTH_BANDS) + 1)]
+
+
+def choose_cutoffs(labelled: DataFrame, risk: float, error: float) -> DataFrame:
     """One row per stratum with a cutoff, or null, for each signal.
 
-    ``good`` holds the statistics of labelled good documents.  With
-    probability ``1 - error``, in every stratum at most the share ``risk`` of
-    good documents is rejected: each signal may use up an equal part of it.
+    ``labelled`` holds the statistics of labelled documents and ``quality``, 1
+    for good.  With probability ``1 - error``, in every stratum all rules
+    together reject at most the share ``risk`` of good documents.
     """
-    tests = sum(map(len, SIGNALS.values())) * (len(LENGTH_BANDS) + 1)
-    signals = _signals()
-    wrong = {
-        (name, cutoff): F.count_if(signals[name] > cutoff).alias(f"{name}_{i}")
-        for name, cutoffs in SIGNALS.items()
-        for i, cutoff in enumerate(cutoffs)
-    }
-    counts = good.groupBy(_stratum().alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *wrong.values())
-
-    def strictest(name: str) -> Column:
-        passed = [
-            F.when(
-                chance_of_at_most(F.col(f"{name}_{i}"), F.col("n"), risk / len(SIGNALS)) <= error / tests, F.lit(cutoff)
-            )
-            for i, cutoff in enumerate(SIGNALS[name])
+    orders = _step_orders(labelled)
+    signals, stratum = _signals(), _stratum()
+    steps = range(len(orders[0]))
+    # The step from which on a document is rejected.
+    rejected_at = F.least(
+        *[
+            F.when(signals[name] > cutoff, F.get(F.array(*[F.lit(o.index((name, cutoff))) for o in orders]), stratum))
+            for name, cutoff in orders[0]
         ]
-        return F.coalesce(*passed).alias(f"{name}_cutoff")
-
-    return counts.select("stratum", *map(strictest, SIGNALS))
+    )
+    good = labelled.where("quality = 1").select(stratum.alias("stratum"), rejected_at.alias("step"))
+    wrong = [F.count_if(F.col("step") <= i).alias(f"wrong_{i}") for i in steps]
+    counts = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *wrong)
+    level = error / len(orders)
+    passed = [(chance_of_at_most(F.col(f"wrong_{i}"), F.col("n"), risk) <= level).alias(f"passed_{i}") for i in steps]
+    results = {row.stratum: row for row in counts.select("stratum", *passed).collect()}
+
+    def chosen(number: int, order: list[tuple[str, float]]) -> Column:
+        cutoffs: dict[str, float] = {}
+        for i, (name, cutoff) in enumerate(order):
+            if number not in results or not results[number][f"passed_{i}"]:
+                break
+            cutoffs[name] = cutoff
+        values = [F.lit(cutoffs.get(name)).cast("double").alias(f"{name}_cutoff") for name in SIGNALS]
+        return F.struct(F.lit(number).alias("stratum"), *values)
+
+    rows = F.array(*[chosen(number, order) for number, order in enumerate(orders)])
+    return labelled.sparkSession.range(1).select(F.inline(rows))
 
 
 def apply_rules(stats: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -172,10 +205,11 @@ def judge_documents(
     """Choose cutoffs from labelled documents and apply them to all.
 
     ``stats`` comes from :func:`text_statistics`, better stored first because
-    it is read twice.  ``labels`` has the id and ``quality``, 1 for good; ids
-    that repeat must agree to count as good, null labels are ignored.  Without
-    labels only the base rules reject.
+    it is read several times.  ``labels`` has the id and ``quality``, 1 for
+    good; ids that repeat must agree to count as good, null labels are ignored.
+    A stratum with too few good labels for any test, 217 at the default risk
+    and error, has only the base rules.
     """
-    good = labels.where(F.col("quality").isNotNull()).groupBy(id_column).agg(F.min("quality").alias("quality"))
-    holdout = stats.join(good.where("quality = 1"), id_column, "left_semi").where(~base_failed())
-    return apply_rules(stats, choose_cutoffs(holdout, risk, error))
+    known = labels.where(F.col("quality").isNotNull()).groupBy(id_column).agg(F.min("quality").alias("quality"))
+    labelled = stats.drop("quality").join(known, id_column).where(~base_failed())
+    return apply_rules(stats, choose_cutoffs(labelled, risk, error))

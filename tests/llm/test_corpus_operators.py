@@ -86,6 +86,23 @@ def test_rules_reject_junk_and_keep_good_text(spark):
     assert unlabelled.where("NOT kept AND NOT base_failed").count() == 0
 
 
+def test_few_labels_suffice_for_rules(spark):
+    # Made-up corpus: 240 good texts in each of two strata, some good short ones with repeated lines, and junk full of symbols.
+    rows = []
+    for i in range(540):
+        text = words(i, 60 if i % 2 else 120)
+        if i % 9 == 0:
+            rows.append((i, " ".join(f"{w}$$" for w in text), 0))
+        elif i % 60 == 1:
+            rows.append((i, " ".join(text) + "\nmore" * 9, 1))
+        else:
+            rows.append((i, " ".join(text), 1))
+    known = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    stats = quality_rules.text_statistics(known).drop("quality")
+    judged = quality_rules.judge_documents(stats, known.select("doc_id", "quality")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {i for i, _, quality in rows if not quality}
+
+
 def test_urls_follow_the_longest_listed_entry(spark):
     listed = spark.sql("SELECT * FROM VALUES ('a.com','/x/','block'), ('com','/','allow'), ('b.a.com','/x/','allow') AS t(host,path,verdict)")
     cases = {
