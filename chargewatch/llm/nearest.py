@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.llm.staging import Workspace
@@ -66,6 +66,12 @@ def _search(k: int, width: int):
     return run
 
 
+def all_finite(vector: Column) -> Column:
+    """Whether a vector is not null and has neither null nor non-finite components."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return vector.isNotNull() & finite
+
+
 def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """Each query's ``k`` best other vectors: ``query_id, rank, vec_id, score``.
 
@@ -77,8 +83,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """
     spark = vectors.sparkSession
     work = Workspace(spark, "nearest")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite)
+    usable = vectors.where(F.col("vec_id").isNotNull() & all_finite(F.col("vector")))
     usable = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("vector").alias("vector"))
     usable = work.save(usable, "vectors")
     schema = "query_id long, rank int, vec_id long, score long"

@@ -156,7 +156,9 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
-    vectors = table(spark, data_dir, "embeddings").select(
+    # Rounding down gives whole numbers, also for NaN and infinity, so those go first.
+    usable = table(spark, data_dir, "embeddings").where(nearest.all_finite(F.col("embedding")))
+    vectors = usable.select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector")
     )
     return nearest.top_k(vectors, "vec_id % 50 = 0", k=5)

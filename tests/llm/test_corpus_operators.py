@@ -16,6 +16,7 @@ from chargewatch.llm import (
     packing,
     pieces,
     quality_rules,
+    queries,
     repeated_strings,
     rule_ensemble,
     sharding,
@@ -178,6 +179,15 @@ def test_search_matches_all_inner_products(spark):
     assert nearest.top_k(vectors.limit(0), "vec_id % 50 = 0").count() == 0
 
 
+def test_search_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    # Made-up vectors, three of them broken on purpose.
+    rows = [(i, [float(i), 1.0]) for i in range(1, 8)]
+    rows += [(0, [float("nan"), 1.0]), (50, [1.0, 0.0]), (60, [float("inf"), 1.0]), (100, [float("-inf"), 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(map(tuple, queries.nearest_vectors(spark, str(tmp_path)).collect()))
+    assert found == [(50, rank + 1, i, i * 256 * 256) for rank, i in enumerate([7, 6, 5, 4, 3])]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
