@@ -102,19 +102,23 @@ def build_filters(languages: list[str], contents: list[np.ndarray]) -> LanguageF
 
 
 def learn_languages(
-    labelled: DataFrame, max_documents: int = 20_000, min_share: float = 2e-5, min_lead: float = 0.3
+    labelled: DataFrame, max_texts: int = 20_000, min_share: float = 2e-5, min_lead: float = 0.3
 ) -> LanguageFilters:
     """Learn filters from ``text, lang``.
 
-    At most about ``max_documents`` documents are read, drawn evenly from all.
+    Of every language about ``max_texts`` distinct texts at most are used, drawn
+    evenly, so a rare language is learned from all it has, and a text that
+    repeats counts once.
     A language contains an n-gram that makes up at least ``min_share`` of its
     text, which bounds the filters whatever the corpus holds, and at least
     ``min_lead`` times the share it has in any other language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    total = usable.select("lang").count()
-    if total > max_documents:
-        usable = usable.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < int((1 << 30) * max_documents / total))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n_texts"))
+    place = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30))
+    # One row per language.
+    drawn = usable.join(F.broadcast(sizes), "lang").where(place * F.col("n_texts") < float(max_texts << 30))
+    drawn = drawn.select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", 4 * BLOCK_BYTES):
@@ -127,7 +131,7 @@ def learn_languages(
                     names=["lang", "gram", "n"],
                 )
 
-    counts = usable.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = drawn.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.persist()
     totals = {row.lang: row.n for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda lang: (-totals[lang], lang))

@@ -200,6 +200,18 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.identify_languages(labelled, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_and_repeated_texts_are_learned(spark):
+    rng = random.Random(6)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    # Made-up letters stand for languages: one common, one rare, one in which a single text makes up most rows.
+    rows = [(make("abcd"), "common") for _ in range(1500)] + [(make("efgh"), "rare") for _ in range(3)]
+    rows += [("mmmmm " * 60, "copied")] * 1500 + [(make("ijkl"), "copied") for _ in range(20)]
+    filters = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_texts=30)
+    asked = [(make("abcd"), "common"), (make("efgh"), "rare"), (make("ijkl"), "copied")]
+    found = language.identify_languages(spark.createDataFrame(asked, "text string, want string"), filters).collect()
+    assert all(r.lang_pred == r.want and r.coverage > 0.2 for r in found)
+
+
 def test_rules_find_bad_text(spark):
     rows = [(i, " ".join(words(i, 60)) if i % 3 else "$$$ ### " * 40, int(i % 3 > 0)) for i in range(300)]
     known = spark.createDataFrame(rows, "doc_id long, text string, quality int")
