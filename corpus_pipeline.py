@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept and returns the
 documents that it keeps, with the same columns; the last returns pieces of
 token sequences.  Every stage's result is written as Parquet and read again,
 so a lost executor or a restart costs one stage at most.
+
+A stage that learns from labels keeps all documents when there is nothing to
+learn from.
 """
 
 from __future__ import annotations
@@ -21,16 +24,25 @@ LEAST_COVERAGE = 0.2  # share of a text's n-grams that its language must contain
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the rule ensemble, learned from ``labels``, finds good."""
+    """Documents that the rule ensemble, learned from ``labels``, finds good.
+
+    All of them if no rule could be learned, as without labels or with labels
+    of one kind only: nothing then tells good documents from bad ones.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     model = rule_ensemble.learn_quality(docs, labels)
+    if not model.rules:
+        return docs
     described = rule_ensemble.text_statistics(docs, keep=docs.columns)
     return described.where(model.score(F.col("statistics")) >= GOOD_ENOUGH).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in one of the languages that ``lang`` names."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
+    """Documents written in one of the languages that ``lang`` names; all if it names none."""
+    filters = language.learn_languages(docs)
+    if not filters.languages:
+        return docs
+    found = language.identify_languages(docs, filters)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("coverage") >= LEAST_COVERAGE)
     return found.where(known).select(*docs.columns)
 
