@@ -232,13 +232,32 @@ def _merge(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[first, 0], reach[np.append(first[1:], len(spans)) - 1]])
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200, text_column: str = "text") -> DataFrame:
+def _widen(raw: bytes, spans: np.ndarray) -> np.ndarray:
+    """The spans with every UTF-8 character that they cut taken in whole."""
+
+    def inside(i: int) -> bool:
+        return 0 < i < len(raw) and raw[i] & 0xC0 == 0x80
+
+    out = []
+    for begin, end in spans.tolist():
+        while inside(begin):
+            begin -= 1
+        while inside(end):
+            end += 1
+        out.append((begin, end))
+    return _merge(np.array(out))
+
+
+def remove_repeated_strings(
+    docs: DataFrame, length: int = 200, text_column: str = "text", whole_characters: bool = False
+) -> DataFrame:
     """Add ``kept``, ``n_bytes``, ``n_removed`` and ``removed_spans`` to every document.
 
     A byte is removed if it lies in a string of ``length`` bytes that also
     starts anywhere else, in the same text or another; all strings are judged
     on the texts as given.  ``kept`` holds the bytes left, in order; a cut may
-    fall inside a character.  A null text counts as empty.  Of copies nothing
+    fall inside a character, unless ``whole_characters`` asks to remove such a
+    character whole.  A null text counts as empty.  Of copies nothing
     is left, repeated rows included, if they are long enough.  The added
     columns replace ones of the same name.
     """
@@ -263,6 +282,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, text_column: str
                     merged = np.array([[0, len(raw)]])
                 elif spans.is_valid and len(spans.values):
                     merged = _merge(np.column_stack([spans.values.field(i).to_numpy() for i in range(2)]))
+                    merged = _widen(raw, merged) if whole_characters else merged
                 edges = [0, *merged.ravel().tolist(), len(raw)]
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 sizes.append(len(raw))

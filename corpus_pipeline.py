@@ -62,10 +62,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings of 200 bytes that occur elsewhere; those with nothing left go."""
-    cleaned = repeated_strings.remove_repeated_strings(docs, length=200)
-    # A cut can leave part of a character, which becomes U+FFFD and goes too.
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
+    cleaned = repeated_strings.remove_repeated_strings(docs, length=200, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     changed = cleaned.where("n_removed < n_bytes").withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
