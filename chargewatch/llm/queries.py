@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.llm import (
+    byte_pairs,
     language,
     nearest,
     packing,
@@ -118,6 +119,18 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(table(spark, data_dir, "documents"), rank_file)
+    return byte_pairs.decode(encoded, rank_file).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the labelled documents."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
