@@ -13,6 +13,7 @@ with the vocabulary and puts their bytes together by an ordered aggregation.
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 2 << 20
 QUERY_BYTES = 1 << 19  # words encoded by one query; a longer word stands alone
-KNOWN_WORDS = 400_000  # words that a task remembers
+KNOWN_WORDS = 800_000  # words that a worker process remembers
 STEPS = 64  # of one query; words that need more go into the next one
 
 # A token's bytes cut in two, wherever both parts are tokens.
@@ -69,9 +70,11 @@ WITH RECURSIVE parts AS (
 SELECT word, pos, token, done FROM parts WHERE done OR step = {STEPS} ORDER BY pos
 """
 
+# With one thread, rows reach the aggregation in the order of the inner query.
 _DECODE = """
-SELECT text, unhex(string_agg(bytes, '' ORDER BY pos)) AS bytes
-FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
+SELECT text, unhex(string_agg(bytes, '')) AS bytes
+FROM (SELECT text, bytes FROM ids JOIN vocabulary USING (token) ORDER BY pos)
+GROUP BY text ORDER BY text
 """
 
 
@@ -169,17 +172,30 @@ class Vocabulary:
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
         sizes = np.array([len(ids) // 4 for ids in encoded])
-        token = np.frombuffer(b"".join(encoded), dtype="<u4").astype(np.int64)
+        token = np.frombuffer(b"".join(encoded), dtype="<u4")
         if len(token) and token.max() >= len(self.ranks):
             raise ValueError(f"id {token.max()} is not in the vocabulary")
-        text = np.repeat(np.arange(len(encoded)), sizes)
-        found = self._query(_DECODE, ids=pa.table({"text": text, "pos": np.arange(len(text)), "token": token}))
+        text = np.repeat(np.arange(len(encoded), dtype=np.int32), sizes)
+        ids = {"text": text, "pos": np.arange(len(text), dtype=np.int32), "token": token.astype(np.int32)}
+        found = self._query(_DECODE, ids=pa.table(ids))
         texts = [b""] * len(encoded)
         for row, value in zip(found.column("text").to_pylist(), found.column("bytes").to_pylist(), strict=True):
             texts[row] = value
         return texts
 
 
+def _vocabulary(rank_file: str) -> Vocabulary:
+    """One vocabulary for each worker process, so that tasks also find the words of earlier ones.
+
+    Functions that travel with their tasks are new in every task, and so are
+    their modules' variables; the interpreter's own module stays.
+    """
+    kept = vars(sys).setdefault("_byte_pair_vocabularies", {})
+    if rank_file not in kept:
+        kept[rank_file] = Vocabulary(rank_file)
+    return kept[rank_file]
+
+
 def encode(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, token_ids``: each text's ids as little-endian unsigned 32-bit numbers.
 
@@ -192,10 +208,8 @@ def encode(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_colu
     source = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = None
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            vocabulary = vocabulary or Vocabulary(rank_file)
-            ids = vocabulary.encode(block.column("text").to_pylist())
+            ids = _vocabulary(rank_file).encode(block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(ids, type=pa.binary())], names=["doc_id", "token_ids"]
             )
@@ -211,10 +225,8 @@ def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = None
         for block in text_blocks(batches, "token_ids", BLOCK_BYTES):
-            vocabulary = vocabulary or Vocabulary(rank_file)
-            texts = vocabulary.decode([ids or b"" for ids in block.column("token_ids").to_pylist()])
+            texts = _vocabulary(rank_file).decode([ids or b"" for ids in block.column("token_ids").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("token_ids"), pa.array(texts, type=pa.binary())],
                 names=["doc_id", "token_ids", "text"],
