@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.llm import (
     byte_pairs,
+    collocations,
     language,
     nearest,
     packing,
@@ -131,6 +132,11 @@ def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together best."""
+    return collocations.find_phrases(table(spark, data_dir, "documents"), longest=3, least=10, top=2000)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the labelled documents."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")

@@ -31,7 +31,7 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def _word_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+def word_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each word, whatever stands around it and in whichever case."""
     (up, down), sizes = _powers(), end - begin
     hashes = np.empty(len(begin), dtype=np.uint64)
@@ -47,20 +47,24 @@ def _word_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(hashes + sizes.astype(np.uint64))
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and how many words end with each text."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, one after the other, and the edges between them; a null text has none."""
     filled = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = filled.buffers()
     edges = np.frombuffer(offsets, dtype=np.int64)[filled.offset : filled.offset + len(filled) + 1]
-    raw = np.frombuffer(data or b"", dtype=np.uint8)[edges[0] : edges[-1]]
-    edges = edges - edges[0]
+    return np.frombuffer(data or b"", dtype=np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and how many words end with each text."""
+    raw, edges = text_bytes(texts)
     word, edge = np.zeros(len(raw) + 2, dtype=bool), np.zeros(len(raw) + 1, dtype=bool)
     # All but blanks and 9 to 13, with numbers below 9 wrapping around.
     word[1:-1], edge[edges] = (raw != 32) & (raw - np.uint8(9) > 4), True
     inner = word[1:-1]
     begin = np.flatnonzero(inner & (~word[:-2] | edge[:-1]))
     end = np.flatnonzero(inner & (~word[2:] | edge[1:])) + 1
-    return _word_hashes(raw, begin, end), np.searchsorted(begin, edges[1:])
+    return word_hashes(raw, begin, end), np.searchsorted(begin, edges[1:])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
