@@ -34,6 +34,7 @@ NUMBERED = 1 << 20
 BITMAP_BITS = 26
 # Windows are counted by their first word, one part of the words after the other, which bounds the disk they need.
 PARTS = 2
+LANGUAGE_PARTS = 32
 
 _WORD, _BLANK, _BREAK = 0, 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -216,8 +217,11 @@ def find_phrases(
     # The best of each language, with all that tie for the last place, then in their final order.
     languages = names.select(F.col("code").alias("head"), "lang")
     scored = scored.withColumn("head", F.get("phrase", F.lit(0))).join(languages, "head").drop("head")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    leading = scored.withColumn("place", F.rank().over(best)).where(F.col("place") <= top)
+    # Parts of a language are cut first, as it may hold most phrases.
+    order = (F.desc("score"), F.desc("a"))
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(LANGUAGE_PARTS))).orderBy(*order)
+    leading = scored.withColumn("place", F.rank().over(parts)).where(F.col("place") <= top)
+    leading = leading.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= top)
     spelled = leading.select("*", F.posexplode("phrase").alias("at", "code")).join(names.select("code", "word"), "code")
     in_order = F.array_join(F.array_sort(F.collect_list(F.struct("at", "word")))["word"], " ")
     spelled = spelled.groupBy("lang", "phrase", "a", "l", "r", "score").agg(in_order.alias("text"))
