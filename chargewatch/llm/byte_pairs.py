@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 2 << 20
 QUERY_BYTES = 1 << 19  # words encoded by one query; a longer word stands alone
-KNOWN_WORDS = 800_000  # words that a worker process remembers
+KNOWN_WORDS = 500_000  # words that a worker process remembers
 STEPS = 64  # of one query; words that need more go into the next one
 
 # A token's bytes cut in two, wherever both parts are tokens.

@@ -32,8 +32,6 @@ PADDING = 0
 # At most so many words have a share of one in so many, so at most as many get numbers.
 NUMBERED = 1 << 20
 BITMAP_BITS = 26
-# Windows are counted by their first word, one part of the words after the other, which bounds the disk they need.
-PARTS = 2
 LANGUAGE_PARTS = 32
 
 _WORD, _BLANK, _BREAK = 0, 1, 2
@@ -112,14 +110,14 @@ def _codes(words: DataFrame, least: int) -> _Codes:
     return _Codes(np.sort(common.column("key").to_numpy().view(np.uint64)), marked)
 
 
-def _count_windows(codes, longest: int, part: int):
-    """Counts of the windows whose first word belongs to this part of the words."""
+def _count_windows(codes, longest: int):
+    """Counts of the windows in each block of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             words = _words(block)
             code = codes.value(words.keys)
-            head = np.flatnonzero((code != PADDING) & (words.keys % np.uint64(PARTS) == part))
+            head = np.flatnonzero(code != PADDING)
             columns, known = [code[head]], np.ones(len(head), dtype=bool)
             for lead in range(1, longest):
                 following = np.minimum(head + lead, max(len(code) - 1, 0))
@@ -142,17 +140,18 @@ def _sequence_counts(docs: DataFrame, codes, longest: int, least: int, work: Wor
     """``phrase, n`` for all sequences of up to ``longest`` words that occur ``least`` times or more."""
     columns = [f"w{i}" for i in range(longest)]
     schema = ", ".join(f"{c} long" for c in [*columns, "n"])
-    found = []
-    for part in range(PARTS):
-        windows = docs.mapInArrow(_count_windows(codes, longest, part), schema)
-        windows = work.save(windows.groupBy(*columns).agg(F.sum("n").alias("n")), f"windows-{part}")
-        shorter = windows.rollup(*columns[:-1]).agg(F.sum("n").alias("n")).withColumn(columns[-1], F.lit(None).cast("long"))
-        counts = windows.unionByName(shorter).where((F.col("n") >= least) & F.col("w0").isNotNull())
-        phrase = F.array_compact(F.array(*columns)).alias("phrase")
-        counts = counts.select(phrase, "n").where(~F.array_contains("phrase", PADDING))
-        found.append(work.save(counts, f"counts-{part}"))
-        work.drop(f"windows-{part}")
-    return found[0].unionByName(found[1]) if len(found) == 2 else found[0]
+    windows = docs.mapInArrow(_count_windows(codes, longest), schema)
+    windows = work.save(windows.groupBy(*columns).agg(F.sum("n").alias("n")), "windows")
+    shorter = docs.sparkSession.sql(
+        f"SELECT {', '.join(columns[:-1])}, sum(n) AS n FROM {{windows}} "
+        f"GROUP BY w0{''.join(f', ROLLUP({c})' for c in [', '.join(columns[1:-1])] if c)}",
+        windows=windows,
+    )
+    counts = windows.unionByName(shorter, allowMissingColumns=True).where(F.col("n") >= least)
+    phrase = F.array_compact(F.array(*columns)).alias("phrase")
+    counts = work.save(counts.select(phrase, "n").where(~F.array_contains("phrase", PADDING)), "counts")
+    work.drop("windows")
+    return counts
 
 
 def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
