@@ -50,9 +50,8 @@ def sql_is_numeric_text(text: str) -> str:
 
 
 def sql_fee_amount(fee: str) -> str:
-    """SQL text of a numeric fee's exact value; one too large for the type fails the job."""
-    amount = f"try_cast({sql_trimmed(fee)} AS {AMOUNT_TYPE})"
-    return f"CASE WHEN {sql_is_numeric_text(fee)} THEN coalesce({amount}, raise_error(concat('fee out of range: ', {fee}))) END"
+    """SQL text of a numeric fee's exact value; null for one that is too large for the type."""
+    return f"CASE WHEN {sql_is_numeric_text(fee)} THEN try_cast({sql_trimmed(fee)} AS {AMOUNT_TYPE}) END"
 
 
 def sql_is_not_zero(fee: str) -> str:
@@ -61,6 +60,18 @@ def sql_is_not_zero(fee: str) -> str:
     return f"coalesce({sql_is_numeric_text(fee)} AND {sql_trimmed(fee)} RLIKE '{pattern}', false)"
 
 
+def sql_number_key(text: str) -> str:
+    """SQL text that is equal for numeric texts of equal value, whatever their size: ``1000``, ``1000.0``, ``1e3``."""
+    number = sql_trimmed(text)
+    pattern = r"'^[+-]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$'"
+    whole, fraction, exponent = (f"regexp_extract({number}, {pattern}, {i})" for i in (1, 2, 3))
+    digits = f"ltrim('0', concat({whole}, {fraction}))"
+    shift = f"coalesce(try_cast({exponent} AS DECIMAL(38,0)), 0) - char_length({fraction})"
+    zeros = f"char_length({digits}) - char_length(rtrim('0', {digits}))"
+    sign = f"CASE WHEN {number} LIKE '-%' THEN '-' ELSE '' END"
+    return f"concat({sign}, rtrim('0', {digits}), 'e', CAST({shift} + {zeros} AS STRING))"
+
+
 def sql_prefix_bucket(text: str, length: int) -> str:
     return f"CASE WHEN char_length({text}) >= {length} THEN substring({text}, 1, {length}) END"
 
@@ -131,6 +142,11 @@ def money(amount) -> Column:
     return F.round(col(amount), 2).cast(MONEY_TYPE)
 
 
+def amount_sum(amount) -> Column:
+    """The exact sum of a group's amounts; null if it, or one of them, is too large to be stated."""
+    return F.when(F.count(col(amount)) == F.count(F.lit(1)), F.try_sum(col(amount)))
+
+
 def money_text(amount) -> Column:
     """An exact amount as plain text with two decimals: ``1250.50``, ``-200.00``."""
     return money(amount).cast("string")
@@ -139,5 +155,6 @@ def money_text(amount) -> Column:
 # ---------------------------------------------------------------- text
 
 def console_line(*parts) -> Column:
-    """A report row as a console line: ``(a,b,c,d)`` with no spaces added."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[col(p).cast("string") for p in parts]), F.lit(")"))
+    """A report row as a console line: ``(a,b,c,d)`` with no spaces added; a null is empty."""
+    texts = [F.coalesce(col(p).cast("string"), F.lit("")) for p in parts]
+    return F.concat(F.lit("("), F.concat_ws(",", *texts), F.lit(")"))

@@ -8,10 +8,10 @@ on how the data was partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargewatch.functions.expressions import money, money_text, sql_percent_text, sql_rate_text
+from chargewatch.functions.expressions import amount_sum, money, money_text, sql_percent_text, sql_rate_text
 
 
 def request_measures(named: DataFrame, keys) -> DataFrame:
@@ -23,7 +23,7 @@ def request_measures(named: DataFrame, keys) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if("is_success").alias("successes"),
         F.count_if("is_paid").alias("recharge_count"),
-        F.sum("amount").alias("amount_sum"),
+        amount_sum("amount").alias("amount_sum"),
     )
 
 
@@ -47,14 +47,31 @@ def failure_stats(named: DataFrame, keys) -> DataFrame:
     return with_failure_figures(measures)
 
 
+def unusual_failures(hourly: DataFrame, threshold: float) -> DataFrame:
+    """Hours whose failures exceed those expected by ``threshold`` standard deviations or more.
+
+    Expected is what the province's rate over all its hours gives for the hour's
+    requests; the deviation is that of independent requests.  Provinces with one
+    outcome only have no such hours.
+    """
+    province = Window.partitionBy("province")  # holds a province's hours, not its requests
+    rated = hourly.withColumn("p", F.sum("fail_count").over(province) / F.sum("requests").over(province))
+    scored = rated.where("p > 0 AND p < 1").selectExpr("*", "requests * p AS expected_fails")
+    scored = scored.selectExpr("*", "(fail_count - expected_fails) / sqrt(requests * p * (1 - p)) AS score")
+    return scored.where(F.col("score") >= threshold).select(
+        "hour", "province", "requests", "fail_count", "expected_fails", "score"
+    )
+
+
 def recharge_volume(named: DataFrame, keys) -> DataFrame:
     """Paid recharges and their exact fee sum per group (``recharge_count``, ``amount_sum``).
 
+    A fee of 10**26 or more leaves its own group without a sum, not the others.
     Groups with only failures or zero-fee successes stay, with 0 and 0.
     """
     return named.groupBy(*keys).agg(
         F.count_if("is_paid").alias("recharge_count"),
-        F.sum("amount").alias("amount_sum"),
+        amount_sum("amount").alias("amount_sum"),
     )
 
 

@@ -76,69 +76,87 @@ def reject_reason(min_request_id_len: int = DAY_LEN) -> Column:
     return F.expr(reject_reason_sql(min_request_id_len))
 
 
+# Everything up to the next bare number, with whole strings skipped, and that number.
+# Each match starts where the one before it ended, so nothing inside a string is ever taken for a number.
+_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[\],}])"
+)
+
+
+def _sql_text(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_QUOTED_LINE = f"regexp_replace(line, {_sql_text('(?s)' + _BARE_NUMBER)}, '$1\"$2\"')"
 # Text that the JSON reader may have printed anew from a bare number.
-_REPRINTED = r"^(0|-?[0-9]+[.][0-9]+(E-?[0-9]+)?)$"
+_REPRINTED = _sql_text(r"^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$")
+# A line that could close the array it is parsed in and go on behind it.
+_CLOSES_ARRAY = f"contains(line, ']') AND line RLIKE {_sql_text(r'\}\s*\]\s*,')}"
 
 
-def _field_text(name: str) -> str:
-    """SQL text of a decoded field, keeping a bare number's literal text.
+def _with_object(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add the line's record as a struct; null unless the line is exactly one JSON object.
 
-    The JSON reader returns a bare number re-printed (``1000.50`` becomes
-    ``1000.5``, ``1e3`` becomes ``1000.0``, ``-0`` becomes ``0``).  When the
-    parsed text could be such a re-print, the literal is read from the raw
-    line with a pattern that only matches the key outside string values, and
-    kept only if it denotes the same number.
+    The JSON reader stops after the first complete value, so the line is parsed
+    as the only element of an array inside an object: text after the record, or a
+    second record, then breaks the whole.  A line that closes that array itself
+    must also parse as a plain value of the object, which such a line breaks.
+
+    The reader prints bare numbers anew (``1000.50`` becomes ``1000.5``) but
+    leaves strings alone.  Where a field may be such a print, the line is parsed
+    once more with quotes around its numbers.
     """
-    literal = f"""regexp_extract(line, '"{name}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
-    value = f"{_OBJECT}.{name}"
-    return (
-        f"CASE WHEN {value} RLIKE '{_REPRINTED}' "
-        f"AND try_cast({literal} AS DOUBLE) = try_cast({value} AS DOUBLE) THEN {literal} ELSE {value} END"
-    )
+    schema = wrapped_log_schema(names)
+    parsed = lines.select("*", F.inline(F.array(F.from_json(_wrapped("line"), schema, _JSON_OPTIONS))))
+    alone = F.concat(F.lit('{"record":'), F.col("line"), F.lit(',"end":1}'))
+    plain = F.from_json(alone, f"end INT, {CORRUPT_COLUMN} STRING", _JSON_OPTIONS)
+    single = F.when(F.expr(_CLOSES_ARRAY), plain[CORRUPT_COLUMN].isNull() & (plain["end"] == 1)).otherwise(F.lit(True))
+    valid = F.expr(f"{CORRUPT_COLUMN} IS NULL AND end = 1 AND size(record) = 1") & single
+    values = [f"record[0].{name}" for name in names]
+    reprinted = F.expr(" OR ".join(f"{v} = '0' OR (contains({v}, '.') AND {v} RLIKE {_REPRINTED})" for v in values))
+    exact = F.from_json(_wrapped(_QUOTED_LINE), schema, _JSON_OPTIONS)["record"][0]
+    record = F.when(valid, F.when(reprinted, exact).otherwise(F.col("record")[0]))
+    return parsed.select(*(f"`{c}`" for c in lines.columns), F.inline(F.array(F.struct(record.alias(_OBJECT)))))
+
+
+def _wrapped(line: str) -> Column:
+    return F.concat(F.lit('{"record":['), F.expr(line), F.lit('],"end":1}'))
 
 
 def decode_log(lines: DataFrame, fields=LOG_FIELDS, min_request_id_len: int = DAY_LEN) -> DataFrame:
     """Parse the ``line`` column once and add the fields, ``is_object`` and ``reject_reason``.
 
     ``fields`` limits the decoded fields to what the caller needs (the reject
-    rules' fields are always added).  The JSON is parsed exactly once per line:
-    ``inline(array(from_json(...)))`` is a generator, which the optimizer does
-    not inline into every field reference the way it does a plain projection.
-    The reader stops after the first complete value, so each line is parsed as
-    the only element of an array inside an object: text after the record, or a
-    second record, then breaks the whole.  Fields are text: a string's value, a
-    bare number's literal text, null when absent or JSON null.  All other
-    columns of ``lines`` are kept.
+    rules' fields are always added).  The JSON is parsed once per line:
+    ``inline`` is a generator, which the optimizer does not copy into every use
+    of a field the way it does a plain projection, so fields are column reads.
+    Fields are text: a string's value, a bare number's literal text, null when
+    absent or JSON null.  All other columns of ``lines`` are kept.
     """
     names = _ordered_fields(fields)
-    whole = F.concat(F.lit('{"record":['), F.col("line"), F.lit('],"end":1}'))
-    parsed = lines.select("*", F.inline(F.array(F.from_json(whole, wrapped_log_schema(names), _JSON_OPTIONS))))
-    single = f"{CORRUPT_COLUMN} IS NULL AND end = 1 AND size(record) = 1"
     passthrough = [f"`{c}`" for c in lines.columns if c not in names]
-    record = parsed.selectExpr(*passthrough, f"CASE WHEN {single} THEN record[0] END AS {_OBJECT}")
-    decoded = record.selectExpr(
-        *passthrough, *(f"{_field_text(name)} AS {name}" for name in names), f"{_OBJECT} IS NOT NULL AS {IS_OBJECT}"
+    parsed = _with_object(lines.select(*passthrough), names).selectExpr(
+        *passthrough, *(f"{_OBJECT}.{name} AS {name}" for name in names), f"{_OBJECT} IS NOT NULL AS {IS_OBJECT}"
     )
-    return decoded.selectExpr("*", f"{reject_reason_sql(min_request_id_len)} AS reject_reason")
+    return parsed.selectExpr("*", f"{reject_reason_sql(min_request_id_len)} AS reject_reason")
 
 
-def lines_that_may_contain(lines: DataFrame, text: str, ignore_case: bool = False) -> DataFrame:
+def lines_that_may_contain(lines: DataFrame, text: str) -> DataFrame:
     """Drop lines that cannot hold a JSON string value containing ``text``.
 
     A decoded string value appears literally in its line unless the writer
     escaped characters; lines with a backslash are kept for a full parse.  The test runs on the raw text, before the JSON parser, so a
     report about one day, or about recharge requests only, parses only the
     lines that can matter.  It removes nothing the decoded filter would keep.
-    With ``ignore_case`` the line is lower-cased first and ``text`` must be
-    lower case.
     """
-    line = F.lower(F.col("line")) if ignore_case else F.col("line")
-    return lines.where((F.instr(line, text) > 0) | (F.instr(F.col("line"), "\\") > 0))
+    return lines.where((F.instr(F.col("line"), text) > 0) | (F.instr(F.col("line"), "\\") > 0))
 
 
 def request_lines(lines: DataFrame) -> DataFrame:
-    """Lines that may be recharge requests (service name ``sendRechargeReq`` in any case)."""
-    return lines_that_may_contain(lines, REQUEST_SERVICE.lower(), ignore_case=True)
+    """Lines that may be recharge requests: ``sendRechargeReq`` as usual, else in any case, else a backslash."""
+    usual = f"contains(line, '{REQUEST_SERVICE}')"
+    return lines.where(f"{usual} OR contains(lower(line), '{REQUEST_SERVICE.lower()}') OR instr(line, '\\\\') > 0")
 
 
 def landed_records(landed: DataFrame, min_request_id_len: int = DAY_LEN) -> DataFrame:

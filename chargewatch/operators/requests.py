@@ -27,7 +27,7 @@ def recharge_requests(decoded: DataFrame) -> DataFrame:
       request id, null when it is shorter (no calendar check)
     * ``is_success`` - result code exactly ``0000``
     * ``amount`` - the fee of a successful request as an exact decimal, else
-      0; a failed request's fee is never read
+      0; a failed request's fee is never read; null for 10**26 or more
     * ``is_paid`` - a success whose fee is not zero (negative fees count, ``-0`` does not)
     """
     success = sql_is_success("bussinessRst")

@@ -322,3 +322,56 @@ SELECT day, count(*)::BIGINT AS lines, max(lag_ms) AS max_lag_ms,
   count_if(lag_ms > 60000)::BIGINT AS late_minute, count_if(lag_ms > 3600000)::BIGINT AS late_hour,
   count_if(lag_ms > 86400000)::BIGINT AS late_day
 FROM lags WHERE lag_ms IS NOT NULL GROUP BY day"""
+
+_LATEST = _decoded(8) + """,
+latest AS (
+  SELECT requestId AS request_id, source_file, line_no, received_at, bussinessRst, chargefee, provinceCode, phoneno,
+    count(*) OVER (PARTITION BY requestId)::BIGINT AS lines
+  FROM decoded WHERE reject_reason IS NULL AND """ + _IS_REQUEST + """
+  QUALIFY row_number() OVER (PARTITION BY requestId ORDER BY received_at DESC, source_file DESC, line_no DESC) = 1
+),
+attempts AS (
+  SELECT *, coalesce(bussinessRst = '0000', false) AS succeeded, """ + _compact_ms("left(request_id, 17)") + """ AS ms
+  FROM latest WHERE phoneno <> '' AND """ + _compact_ms("left(request_id, 17)") + """ IS NOT NULL
+)"""
+
+LATEST_RECHARGE_REQUESTS_SQL = "WITH " + _LATEST + " SELECT * FROM latest"
+
+SUSPECTED_DOUBLE_CHARGES_SQL = "WITH " + _LATEST + """,
+pairs AS (
+  SELECT request_id, lag(request_id) OVER w AS previous_request_id, phoneno, ms - lag(ms) OVER w AS gap_ms
+  FROM (SELECT *, CAST(trim(chargefee) AS DECIMAL(38,12)) AS fee FROM attempts
+        WHERE succeeded AND regexp_matches(trim(chargefee), '^[+-]?[0.]*[1-9]'))
+  WINDOW w AS (PARTITION BY phoneno, fee ORDER BY ms, request_id)
+)
+SELECT * FROM pairs WHERE gap_ms <= 60000"""
+
+RECHARGE_ATTEMPT_SESSIONS_SQL = "WITH " + _LATEST + """,
+marked AS (
+  SELECT *, coalesce(ms - lag(ms) OVER (PARTITION BY phoneno ORDER BY ms) > 600000, true)::INT AS begins FROM attempts
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY phoneno ORDER BY ms) AS session FROM marked),
+timed AS (SELECT *, max(ms) OVER (PARTITION BY phoneno, session) AS last_ms FROM numbered)
+SELECT phoneno, make_timestamp(min(ms) * 1000), make_timestamp(max(ms) * 1000), count(*)::BIGINT,
+  count_if(NOT succeeded)::BIGINT, NOT bool_or(succeeded AND ms = last_ms)
+FROM timed GROUP BY phoneno, session"""
+
+FAILED_REQUEST_RECOVERY_SQL = "WITH " + _decoded(8) + "," + _DIM + """,
+started AS (
+  SELECT left(requestId, 8) AS day, coalesce(d.province, '未知') AS province, phoneno,
+    coalesce(bussinessRst = '0000', false) AS succeeded, """ + _compact_ms("left(requestId, 17)") + """ AS ms
+  FROM decoded LEFT JOIN dim d ON decoded.provinceCode = d.province_code
+  WHERE reject_reason IS NULL AND """ + _IS_REQUEST + """
+)
+SELECT day, province, count(*)::BIGINT AS fail_count, count_if(phoneno <> '' AND EXISTS (
+    SELECT 1 FROM started s WHERE s.succeeded AND s.phoneno = f.phoneno AND s.ms > f.ms AND s.ms <= f.ms + 3600000
+  ))::BIGINT AS recovered_count
+FROM started f WHERE NOT succeeded GROUP BY day, province"""
+
+FAILURE_SPIKES_SQL = "WITH hours AS (" + HOURLY_FAILURE_STATS_SQL + """),
+rated AS (
+  SELECT *, sum(fail_count) OVER p / sum(requests) OVER p AS rate FROM hours WINDOW p AS (PARTITION BY province)
+)
+SELECT hour, province, requests, fail_count, requests * rate AS expected_fails,
+  (fail_count - requests * rate) / sqrt(requests * rate * (1 - rate)) AS score
+FROM rated WHERE rate > 0 AND rate < 1 AND (fail_count - requests * rate) / sqrt(requests * rate * (1 - rate)) >= 3"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.functions.expressions import console_line, money, sql_rate_text
 from chargewatch.functions.schema import DAY_LEN, HOUR_LEN, LOG_FIELDS, MINUTE_LEN, REPORT_FIELDS
-from chargewatch.operators import aggregates, board, latency, quality, ranking
+from chargewatch.operators import aggregates, board, latency, phones, quality, ranking
 from chargewatch.operators.decode import (
     decode_log,
     landed_records,
@@ -93,19 +93,46 @@ def named_requests(log: DataFrame, province_lines: DataFrame, min_request_id_len
     return attach_province(requests(log, min_request_id_len), province_dimension(province_lines))
 
 
+def _decoded_requests(log: DataFrame) -> DataFrame:
+    """Decoded lines that may be recharge requests, with the phone number."""
+    if is_landed_table(log):
+        return landed_records(log)
+    return decode_log(request_lines(log), (*REPORT_FIELDS, "phoneno"))
+
+
 def phone_recharge_frequency(log: DataFrame) -> DataFrame:
     """Paid recharges per day and recharged phone number, as written.
 
     Counts are combined before the shuffle, so a number that recharges very
     often sends one row per task.
     """
-    if is_landed_table(log):
-        rows = recharge_requests(landed_records(log))
-    else:
-        rows = recharge_requests(decode_log(request_lines(log), (*REPORT_FIELDS, "phoneno")))
+    rows = recharge_requests(_decoded_requests(log))
     return rows.where("is_paid").groupBy("day", "phoneno").agg(F.count(F.lit(1)).alias("recharge_count"))
 
 
+# ---------------------------------------------------------------- requests of a phone number
+
+def latest_recharge_requests(log: DataFrame) -> DataFrame:
+    """One row per recharge request with its last reported outcome and its number of lines."""
+    return phones.latest_requests(_decoded_requests(log))
+
+
+def suspected_double_charges(log: DataFrame) -> DataFrame:
+    """Paid recharges that repeat a number's last one, of the same amount, within a minute."""
+    return phones.double_charges(latest_recharge_requests(log))
+
+
+def recharge_attempt_sessions(log: DataFrame) -> DataFrame:
+    """Attempts of a number with at most ten minutes between them, and whether the last one failed."""
+    return phones.attempt_sessions(latest_recharge_requests(log))
+
+
+def failed_request_recovery(log: DataFrame, province_lines: DataFrame) -> DataFrame:
+    """Per day and province, failed requests and those that a success followed within the hour."""
+    named = attach_province(recharge_requests(_decoded_requests(log)), province_dimension(province_lines))
+    return phones.recovered_failures(named)
+
+
 # ---------------------------------------------------------------- failure reports
 
 def daily_failure_stats(log: DataFrame, province_lines: DataFrame) -> DataFrame:
@@ -159,6 +186,11 @@ def hourly_failure_stats(log: DataFrame, province_lines: DataFrame) -> DataFrame
     )
 
 
+def failure_spikes(log: DataFrame, province_lines: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Hours in which a province failed far more often than its own rate lets expect."""
+    return aggregates.unusual_failures(hourly_failure_stats(log, province_lines), threshold)
+
+
 def province_failure_totals(log: DataFrame, province_lines: DataFrame) -> DataFrame:
     """Requests, failures, rate and number of active days per province over the whole log."""
     named = named_requests(log, province_lines, DAY_LEN)

@@ -150,6 +150,31 @@ def phone_recharge_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.phone_recharge_frequency(_log(spark, data_dir))
 
 
+def latest_recharge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per recharge request with its last reported outcome, so that re-sent lines count once."""
+    return reports.latest_recharge_requests(_log(spark, data_dir))
+
+
+def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recharges that repeat amount and phone number within a minute, for refund review."""
+    return reports.suspected_double_charges(_log(spark, data_dir))
+
+
+def recharge_attempt_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts of one phone number in quick succession, to see where customers give up."""
+    return reports.recharge_attempt_sessions(_log(spark, data_dir))
+
+
+def failed_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many failed requests a later success for the same phone number made good."""
+    return reports.failed_request_recovery(_log(spark, data_dir), _provinces(spark, data_dir))
+
+
+def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a province failed far more often than usual, as an outage alert."""
+    return reports.failure_spikes(_log(spark, data_dir), _provinces(spark, data_dir))
+
+
 # ---------------------------------------------------------------- latency
 
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:

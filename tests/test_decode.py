@@ -148,6 +148,8 @@ def test_text_that_is_not_one_json_object_is_malformed(spark):
     # Made-up lines: each is broken in its own way.
     good = '{"serviceName":"payNotifyReq"}'
     broken = [good + " trailing", good + good, good + "," + good, good + "}", good + "]", good + ',"q":1', "null", "5"]
+    broken += ['{"serviceName":"a"}],"x":[{"b":1}', '{"serviceName":"a"} ] , "end":1, "x":[{"b":1}', good + '],"end":1}']
+    broken += ['{"serviceName":"a","sysId":01}', '{"serviceName":"a","sysId":1.}', '{"serviceName":"a","sysId":-}', '{5:"a"}']
     broken += ["{'serviceName':'payNotifyReq'}", '{"serviceName":NaN}', "[" + good + "]", '"text"']
     lines = spark.createDataFrame([(x,) for x in [*broken, good, " ", None]], "line string")
     found = {r.line: (r.is_object, r.reject_reason) for r in decode_log(lines).collect()}
@@ -156,6 +158,25 @@ def test_text_that_is_not_one_json_object_is_malformed(spark):
     assert found[" "] == found[None] == (False, "missing_service")
 
 
+def test_strings_are_never_taken_for_numbers(spark):
+    # Made-up lines: the same field as a number in a nested object, and values full of quotes, digits and brackets.
+    lines = [
+        ('{"serviceName":"a","x":{"chargefee":10.5},"chargefee":"10.50"}', "10.50", None),
+        (r'{"serviceName":"a","retMsg":"\",\":5,\\","chargefee":1.50}', "1.50", '",":5,\\'),
+        ('{"serviceName":"a","retMsg":": 5, [7.0] -1e5, }],\\n","chargefee":7.0,"x":[1,{"y":2}],"z":[{"b":1}],"q":3}', "7.0", ": 5, [7.0] -1e5, }],\n"),
+        ('{"serviceName":"a","retMsg":"' + "at x.y(Z:10)\\n\\t" * 3000 + '","chargefee":5.00}', "5.00", "at x.y(Z:10)\n\t" * 3000),
+    ]
+    found = {r.line: (r.chargefee, r.retMsg) for r in decode_log(spark.createDataFrame([x[:1] for x in lines], "line string")).collect()}
+    assert found == {line: (fee, message) for line, fee, message in lines}
+
+
+def test_parse_is_not_repeated_in_the_plan(spark):
+    decoded = decode_log(_log(spark, [req()])).where("reject_reason IS NULL AND serviceName = 'x' AND chargefee > '1'")
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    generators = [x for x in plan.splitlines() if "Generate inline" in x]
+    assert plan.count("from_json") == sum(x.count("from_json") for x in generators)
+
+
 def test_every_bare_number_keeps_its_literal_text(spark):
     lines = spark.createDataFrame([('{"serviceName":"payNotifyReq","sysId":1.50,"serverPort":1.5e3,"orderId":-0}',)], "line string")
     row = decode_log(lines).first()
@@ -171,3 +192,15 @@ def test_very_large_and_very_small_fees_are_paid(spark):
     rows = recharge_requests(decode_log(lines)).collect()
     assert [r.is_paid for r in rows] == [True, True, True, False, False]
     assert [r.amount for r in rows[:2]] == [Decimal("1e20"), Decimal("1e-7")]
+
+
+def test_one_enormous_fee_leaves_other_totals_alone(spark):
+    from chargewatch.plans import reports
+
+    # Made-up requests in two minutes; one fee has more digits than any sum can hold.
+    ids = [OK_ID, OK_ID, OK_ID.replace("0301100005", "0301100105")]
+    lines = [req(chargefee=fee, requestId=i, provinceCode="1") for fee, i in zip(["1e30", "5", "7.5"], ids)]
+    provinces = spark.createDataFrame([(1, "1 North")], "line_no long, line string")
+    report = reports.minute_recharge_volume(_log(spark, lines), provinces)
+    assert [tuple(r) for r in report.collect()] == [("202403011000", "North", 2, None), ("202403011001", "North", 1, "7.50")]
+    assert [r.line for r in reports.minute_report_lines(report).collect()][0] == "(202403011000,North,2,)"

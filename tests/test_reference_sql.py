@@ -41,13 +41,20 @@ CASES = {
     "daily_service_counts": (tables.daily_service_counts, sql.DAILY_SERVICE_COUNTS_SQL),
     "repeated_request_ids": (tables.repeated_request_ids, sql.REPEATED_REQUEST_IDS_SQL),
     "arrival_lag_by_day": (tables.arrival_lag_by_day, sql.ARRIVAL_LAG_BY_DAY_SQL),
+    "phone_recharge_frequency": (tables.phone_recharge_frequency, sql.PHONE_RECHARGE_FREQUENCY_SQL),
+    "latest_recharge_requests": (tables.latest_recharge_requests, sql.LATEST_RECHARGE_REQUESTS_SQL),
+    "suspected_double_charges": (tables.suspected_double_charges, sql.SUSPECTED_DOUBLE_CHARGES_SQL),
+    "recharge_attempt_sessions": (tables.recharge_attempt_sessions, sql.RECHARGE_ATTEMPT_SESSIONS_SQL),
+    "failed_request_recovery": (tables.failed_request_recovery, sql.FAILED_REQUEST_RECOVERY_SQL),
+    "failure_spikes": (tables.failure_spikes, sql.FAILURE_SPIKES_SQL),
 }
 
 # Every report on the smallest scale and on the odd copy (nulls, repeated
 # rows and keys); the flagship reports also on the next scale.
 DATASETS = ("sf0.001", "odd")
 FLAGSHIP = ("top_failing_provinces", "minute_recharge_volume", "daily_top_failures", "request_latency",
-            "latency_quantiles", "failure_board_upsert", "recharge_log_rejects")
+            "latency_quantiles", "failure_board_upsert", "recharge_log_rejects", "suspected_double_charges",
+            "recharge_attempt_sessions", "failed_request_recovery", "failure_spikes")
 PAIRS = [(name, ds) for name in sorted(CASES) for ds in DATASETS] + [(name, "sf0.01") for name in FLAGSHIP]
 
 
