@@ -1,4 +1,4 @@
-"""A blocked Bloom filter in built-in Spark functions.
+"""Filters of bounded size: a blocked Bloom filter in built-in Spark functions, and a bitmap for numpy.
 
 Every key sets four bits of one 64-bit block, so a lookup reads one block.  The
 filter has an upper size, which makes it safe to send to every task however
@@ -7,6 +7,7 @@ many keys there are; a fuller filter only lets more other keys pass.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,19 @@ def may_contain(keys: DataFrame, n: int, key: Column) -> Column:
     ordered = F.sort_array(F.collect_list(F.struct("block", bits)))
     table = every.join(filled, "block", "left").agg(ordered["bits"].alias("filter")).scalar()
     return F.get(table, _block(key, blocks)).bitwiseAND(_bits(key)) == _bits(key)
+
+
+class Bitmap:
+    """One bit for the first ``width`` bits of a 64-bit hash; never unset for a hash that was listed."""
+
+    def __init__(self, listed: DataFrame, width: int):
+        """``listed`` has one long column; bits are combined by Spark, whatever the number of rows."""
+        bit = F.shiftrightunsigned(listed.columns[0], 64 - width)
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+        cells = listed.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
+        self.width, self.cells = width, np.zeros(1 << (width - 6), dtype=np.uint64)
+        self.cells[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
+
+    def marked(self, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes >> np.uint64(64 - self.width)
+        return (self.cells[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1

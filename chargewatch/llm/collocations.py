@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.llm.blocks import mix, text_blocks
+from chargewatch.llm.bloom import Bitmap
 from chargewatch.llm.shingles import text_bytes, word_hashes
 from chargewatch.llm.staging import Workspace
 
@@ -84,30 +85,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Codes:
     """Short numbers for common words, hashes for others and padding for rare ones."""
 
-    def __init__(self, numbered: np.ndarray, marked: np.ndarray):
-        self.numbered, self.marked = numbered, marked
+    def __init__(self, numbered: np.ndarray, frequent: Bitmap):
+        self.numbered, self.frequent = numbered, frequent
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys >> np.uint64(64 - BITMAP_BITS)
-        frequent = (self.marked[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1)
         codes = (keys | np.uint64(1 << 63)).view(np.int64)  # below zero
         if len(self.numbered):
             place = np.minimum(np.searchsorted(self.numbered, keys), len(self.numbered) - 1)
             codes = np.where(self.numbered[place] == keys, place + 1, codes)
-        return np.where(frequent == 1, codes, PADDING)
+        return np.where(self.frequent.marked(keys), codes, PADDING)
 
 
 def _codes(words: DataFrame, least: int) -> _Codes:
     """Codes for the words that occur ``least`` times or more; their size does not grow with the corpus."""
     total = words.agg(F.sum("n")).first()[0] or 0
     common = words.where(F.col("n") >= max(least, total / NUMBERED)).select("key").toArrow()
-    bit = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
-    cells = words.where(F.col("n") >= least).groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(one).alias("bits"))
-    cells = cells.toArrow()
-    marked = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
-    marked[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
-    return _Codes(np.sort(common.column("key").to_numpy().view(np.uint64)), marked)
+    frequent = Bitmap(words.where(F.col("n") >= least).select("key"), BITMAP_BITS)
+    return _Codes(np.sort(common.column("key").to_numpy().view(np.uint64)), frequent)
 
 
 def _count_windows(codes, longest: int):

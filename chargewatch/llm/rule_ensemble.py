@@ -55,11 +55,15 @@ def describe(text: str) -> tuple[float, ...]:
     )
 
 
-def text_statistics(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all but the text, if not given) with an array ``statistics``; null counts as empty."""
-    keep = [name for name in docs.columns if name != text_column] if keep is None else keep
-    inner = [f"c{i}" for i in range(len(keep))]
-    source = docs.select(*(F.col(f"`{name}`").alias(c) for name, c in zip(keep, inner, strict=True)), F.col(text_column).alias("text"))
+def text_statistics(
+    docs: DataFrame, text_column: str = "text", keep: list[str] | None = None, name: str = "statistics"
+) -> DataFrame:
+    """The columns ``keep`` (all but the text, if not given) with an array ``name``; null counts as empty."""
+    keep = [column for column in docs.columns if column != text_column] if keep is None else keep
+    # The text goes to Python once, also if it is kept.
+    inner = ["text" if column == text_column else f"c{i}" for i, column in enumerate(keep)]
+    sent = {"text": text_column} | dict(zip(inner, keep, strict=True))
+    source = docs.select(*(F.col(f"`{column}`").alias(c) for c, column in sent.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BLOCK_BYTES):
@@ -69,8 +73,8 @@ def text_statistics(docs: DataFrame, text_column: str = "text", keep: list[str]
                 names=[*inner, "statistics"],
             )
 
-    schema = source.drop("text").schema.add("statistics", ArrayType(DoubleType()))
-    return source.mapInArrow(run, schema).toDF(*keep, "statistics")
+    schema = source.select(*inner).schema.add("statistics", ArrayType(DoubleType()))
+    return source.mapInArrow(run, schema).toDF(*keep, name)
 
 
 @dataclass

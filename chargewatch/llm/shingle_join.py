@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.llm.blocks import mix, text_blocks
-from chargewatch.llm.bloom import may_contain
+from chargewatch.llm.bloom import Bitmap, may_contain
 from chargewatch.llm.components import connected_components
 from chargewatch.llm.shingles import shingle_sets
 from chargewatch.llm.staging import Workspace
@@ -35,32 +35,32 @@ from chargewatch.llm.staging import Workspace
 BLOCK_BYTES = 4 << 20
 SIGNATURE_WORDS = 8
 SIGNATURE = [f"bits{i}" for i in range(SIGNATURE_WORDS)]
-# Shingles in more than this share of the documents count as frequent.
-FREQUENT = 5e-4
+# A shingle counts as frequent in more than this share of the documents, and in so many at least.
+FREQUENT, FEW = 1e-5, 8
+BITMAP_BITS = 27
+# Only shingles whose hash is in the lowest part can be among a document's first ones, unless most of its own are frequent.
+COUNTED = 0.35
 
 
-def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of shingles in many documents.
+def _frequent_shingles(docs: DataFrame, size: int, work: Workspace) -> Bitmap:
+    """Marks for shingles in many documents.
 
-    A shingle in the share ``FREQUENT`` of all documents has at least that
-    share in some block, so only those are counted.  Their number is at most
-    the mean count of shingles in a document over half of that share, however
-    many documents there are.
+    The bitmap has a fixed size and the share bounds how many shingles it marks.
+    A shingle that is marked or left out by mistake only moves in the order that
+    all documents share, so no link is lost.
     """
+    limit = np.uint64(int(COUNTED * 2**64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", 4 * BLOCK_BYTES):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             found, _ = shingle_sets(block.column("text"), size)
-            values, n = np.unique(found, return_counts=True)
-            often = n >= max(3, FREQUENT * block.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"]
-            )
+            values, n = np.unique(found[found < limit], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["shingle", "n"])
 
-    total = docs.count()
+    least = max(FEW, docs.count() * FREQUENT)
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= max(3.0, total * FREQUENT / 2)).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    frequent = work.save(counts.where(F.col("n") > least).select("shingle"), "frequent")
+    return Bitmap(frequent, BITMAP_BITS)
 
 
 def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -85,8 +85,7 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
             sizes = np.diff(ends, prepend=0)
             sums = np.cumsum(mix(found + np.repeat(sizes, sizes).astype(np.uint64)), dtype=np.uint64)
             nodes = np.diff(np.concatenate([np.zeros(1, np.uint64), sums])[ends], prepend=np.uint64(0)).view(np.int64)
-            place = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
-            known = common[place] == found if len(common) else np.zeros(len(found), dtype=bool)
+            known = common.marked(found)
             bits = _short_signatures(found, sizes)
             firsts, signatures = [], []
             for node, n, end in zip(nodes.tolist(), sizes.tolist(), ends.tolist(), strict=True):
@@ -125,6 +124,12 @@ def _may_overlap(percent: int, left: str, right: str) -> Column:
     return close & (differing * (100 + percent) <= (x + y) * (100 - percent))
 
 
+def _may_be_first(percent: int, own: str, other: str) -> Column:
+    """Whether enough shingles are left in ``own`` if this one is the first that both have."""
+    left = F.col(f"{own}.n_shingles") - F.col(f"{own}.before")
+    return left * (100 + percent) >= (F.col(f"{own}.n_shingles") + F.col(f"{other}.n_shingles")) * percent
+
+
 def _signatures_agree(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep pairs whose long signatures leave room for the similarity."""
 
@@ -212,7 +217,7 @@ def join_similar(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key")
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, size))
+    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, size, work))
     columns = ", ".join(f"{b} long" for b in SIGNATURE)
     profiles = work.save(
         docs.mapInArrow(
@@ -229,7 +234,7 @@ def join_similar(
     verifier = _Verifier(docs, nodes, work, size, percent)
 
     tile = Window.partitionBy("shingle")
-    met = profiles.select("node", F.explode("first").alias("shingle"))
+    met = profiles.select("node", F.posexplode("first").alias("before", "shingle"))
     met = met.withColumns({"low": F.min("node").over(tile), "high": F.max("node").over(tile)}).where("low != high")
     met = work.save(met, "tiles")
     leaders = met.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
@@ -244,12 +249,14 @@ def join_similar(
     groups = connected_components(links, work, "groups")
 
     # Tiles whose members are not all in one component yet.
-    placed = met.select("shingle", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = met.select("shingle", "node", "before").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.withColumns({"low": F.min("component").over(tile), "high": F.max("component").over(tile)})
     ratio = float(np.log(100 / percent))
     mixed = placed.where("low != high").join(nodes, "node").withColumn("band", F.floor(F.log("n_shingles") / ratio))
-    mixed = work.save(mixed.select("shingle", "node", "component", "band", "n_shingles", *SIGNATURE).distinct(), "mixed")
-    smaller = mixed.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    mixed = work.save(mixed.select("shingle", "node", "before", "component", "band", "n_shingles", *SIGNATURE).distinct(), "mixed")
+    # The smaller document of a pair must share one of even fewer first shingles.
+    early = (F.col("n_shingles") - F.col("before")) * (100 + percent) >= 2 * percent * F.col("n_shingles")
+    smaller = mixed.where(early).withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     x, y = smaller.alias("x"), mixed.alias("y")
     ordered = F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")
     rest = x.join(
@@ -258,6 +265,8 @@ def join_similar(
         & (F.col("x.band") == F.col("y.band"))
         & (F.col("x.component") != F.col("y.component"))
         & ordered
+        & _may_be_first(percent, "x", "y")
+        & _may_be_first(percent, "y", "x")
         & _may_overlap(percent, "x", "y"),
     )
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()

@@ -33,8 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = rule_ensemble.learn_quality(docs, labels)
     if not model.rules:
         return docs
-    described = rule_ensemble.text_statistics(docs, keep=docs.columns)
-    return described.where(model.score(F.col("statistics")) >= GOOD_ENOUGH).select(*docs.columns)
+    described = rule_ensemble.text_statistics(docs, keep=docs.columns, name="_statistics")
+    return described.where(model.score(F.col("_statistics")) >= GOOD_ENOUGH).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
