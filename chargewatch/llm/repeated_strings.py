@@ -261,6 +261,8 @@ def remove_repeated_strings(
     is left, repeated rows included, if they are long enough.  The added
     columns replace ones of the same name.
     """
+    if not ANCHOR < length <= ANCHOR + 1023:
+        raise ValueError(f"length must be from {ANCHOR + 1} to {ANCHOR + 1023} bytes")
     work = Workspace(docs.sparkSession, "repeated-strings")
     docs = docs.drop("kept", "n_bytes", "n_removed", "removed_spans")
     names, inner = docs.columns, [f"c{i}" for i in range(len(docs.columns))]

@@ -41,13 +41,18 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", def
     entries = listed.select(
         F.concat("host", "path").alias("key"), F.length("path").alias("depth"), F.length("host").alias("width"), "verdict"
     ).groupBy("key").agg(F.min(F.struct("verdict", "depth", "width")).alias("entry"))
-    size = entries.agg(F.count(F.lit(1)).alias("n"), F.collect_set("entry.depth").alias("depths")).first()
+    size = entries.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set("entry.depth").alias("depths"),
+        F.max(F.size(F.split(F.expr("left(key, entry.width)"), r"\."))).alias("labels"),
+    ).first()
 
     url = F.col(url_column)
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)}).drop("rule", "verdict")
     # No more lengths than the longest listed path has characters.
     depths = F.array(*[F.lit(d) for d in sorted(size["depths"])]).cast("array<int>")
-    labels = F.split("host", r"\.")
+    # Nor longer suffixes of a host than the longest listed host.
+    labels = F.reverse(F.slice(F.reverse(F.split("host", r"\.")), 1, size["labels"] or 1))
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
@@ -61,10 +66,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", def
     possible = fitting.where(may_contain(entries.select("key"), size["n"], F.col("key")))
     exact = possible.join(entries, "key")
     best = exact.groupBy("host", "path").agg(
-        F.max(F.struct(F.length("key").alias("n"), F.col("entry.width").alias("width"), "key", "entry.verdict")).alias("best")
+        F.max(F.struct(F.length("key").alias("n"), F.col("entry.width").alias("width"), "key", "entry.verdict")).alias("_best")
     )
     return (
         pages.join(best, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.key"), "verdict": F.coalesce("best.verdict", F.lit(default))})
-        .drop("best")
+        .withColumns({"rule": F.col("_best.key"), "verdict": F.coalesce("_best.verdict", F.lit(default))})
+        .drop("_best")
     )

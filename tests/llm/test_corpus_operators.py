@@ -109,9 +109,9 @@ def test_urls_follow_the_longest_listed_entry(spark):
     cases = {
         "http://A.com/x/1": ("a.com/x/", "block"), "http://b.a.com/x/?q": ("b.a.com/x/", "allow"),
         "http://c.a.com/x/y#z": ("a.com/x/", "block"), "http://xa.com/x/": ("com/", "allow"),
-        "http://a.com": (None, "allow"), "no url": (None, "allow"), None: (None, "allow"), "": (None, "allow"),
+        "http://" + "a." * 20_000 + "a.com/x/": ("a.com/x/", "block"), "http://a.com": (None, "allow"), "no url": (None, "allow"), None: (None, "allow"), "": (None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "old") for u in [*cases, "http://A.com/x/1"]], "url string, rule string")
+    pages = spark.createDataFrame([(u, "old", 1) for u in [*cases, "http://A.com/x/1"]], "url string, rule string, best int")
     rows = urls.judge_urls(pages, listed).collect()
     assert len(rows) == len(cases) + 1
     assert all((r.rule, r.verdict) == cases[r.url] for r in rows)
@@ -148,6 +148,8 @@ def test_repeated_strings_match_brute_force(docs):
     assert sorted(bytes(r.kept) for r in rows) == sorted(want)
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in rows)
     assert repeated_strings.remove_repeated_strings(docs.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="length"):
+        repeated_strings.remove_repeated_strings(docs, length=1500)
 
 
 def test_slots_balance_bytes_and_move_little(spark):
