@@ -2,6 +2,7 @@
 
 from chargewatch.sinks.dbapi import upsert_partitions, upsert_statement
 from chargewatch.sinks.files import land, read_landed, read_lines, read_quarantine, write_lines
+from chargewatch.sinks.merging import landed_files, merge_landed
 from chargewatch.sinks.partitioned import DayPartitionedTable
 from chargewatch.sinks.serving import ServingTable
 
@@ -9,6 +10,8 @@ __all__ = [
     "DayPartitionedTable",
     "ServingTable",
     "land",
+    "landed_files",
+    "merge_landed",
     "read_landed",
     "read_lines",
     "read_quarantine",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,12 @@ _OUTCOME_SCHEMA = T.StructType(
 )
 
 
+# Merged files of days (see chargewatch.sinks.merging) lie in a folder that Spark
+# skips when it reads the table's root, one folder for each merge.
+MERGED = "_merged"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the single ``line`` column as text files.
 
@@ -109,16 +117,66 @@ def _read_outcome(spark: SparkSession, root: str, outcome: str) -> DataFrame:
     return spark.read.schema(_OUTCOME_SCHEMA).parquet(root).where(F.col("outcome") == outcome)
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landed table under ``root`` (partitioned by ``day``).
+def merged_days(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
+    """The newest complete merge of each day ('' for rows without one) and the last batch it holds."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{MERGED}")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found: dict[str, tuple[int, int]] = {}
+    for merge in fs.listStatus(folder) if fs.exists(folder) else []:
+        number, last_batch = merge.getPath().getName().removeprefix("merge=").split("-")
+        names = [child.getPath().getName() for child in fs.listStatus(merge.getPath())]
+        if "_SUCCESS" in names:
+            for name in names:
+                if name.startswith("day="):
+                    day = unquote(name.removeprefix("day="))
+                    day = "" if day == _NO_DAY else day
+                    found[day] = max(found.get(day, (-1, -1)), (int(number), int(last_batch)))
+    return found
+
+
+def merge_path(root: str, number: int, last_batch: int) -> str:
+    return f"{root}/{MERGED}/merge={number}-{last_batch}"
+
+
+def landed_parts(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The landed rows as up to two tables of files: those that batches wrote, and merged ones.
 
-    A partition cannot tell an empty day from none, so those few rows get
-    theirs back from the request id; a filter on one day still reads only that
-    day's partition.
+    A day's merged files stand for all its batches up to the last one they
+    hold.  The choice is made here, once, so a merge that ends later changes
+    nothing for whoever reads the result.
+    """
+    merges = merged_days(spark, root)
+    batches = _read_outcome(spark, root, LANDED)
+    if not merges:
+        return [batches]
+    day = F.coalesce("day", F.lit(""))
+    last = F.create_map(*(F.lit(v) for d, (_, batch) in merges.items() for v in (d, batch)))
+    newest = F.create_map(*(F.lit(v) for d, (n, batch) in merges.items() for v in (d, f"{n}-{batch}")))
+    replaced = F.coalesce(F.col("batch_id") <= F.try_element_at(last, day), F.lit(False))
+    merged = (
+        spark.read.schema(T.StructType([*_OUTCOME_SCHEMA.fields, T.StructField("merge", T.StringType())]))
+        .option("basePath", f"{root}/{MERGED}")
+        .parquet(*(merge_path(root, *merge) for merge in sorted(set(merges.values()))))
+    )
+    return [batches.where(~replaced), merged.where(F.col("merge") == F.try_element_at(newest, day))]
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Landed rows with the day of those whose partition cannot tell an empty day from none.
+
+    A filter on one day still reads only that day's partition.
     """
-    rows = _read_outcome(spark, root, LANDED)
     without = rows.where("day IS NULL").withColumn("day", F.when(F.col("requestId").isNotNull(), F.lit("")))
-    return rows.where("day IS NOT NULL").union(without).select(*LANDED_COLUMNS)
+    return rows.where("day IS NOT NULL").union(without)
+
+
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed table under ``root`` (partitioned by ``day``)."""
+    first, *merged = landed_parts(spark, root)
+    rows = first.select(*LANDED_COLUMNS)
+    for part in merged:
+        rows = rows.union(part.select(*LANDED_COLUMNS))
+    return with_day(rows)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
