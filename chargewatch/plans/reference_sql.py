@@ -375,3 +375,34 @@ rated AS (
 SELECT hour, province, requests, fail_count, requests * rate AS expected_fails,
   (fail_count - requests * rate) / sqrt(requests * rate * (1 - rate)) AS score
 FROM rated WHERE rate > 0 AND rate < 1 AND (fail_count - requests * rate) / sqrt(requests * rate * (1 - rate)) >= 3"""
+
+_PAID = _decoded(8) + """,
+paid AS (
+  SELECT left(requestId, 8) AS day, phoneno, payPhoneNo
+  FROM decoded WHERE reject_reason IS NULL AND """ + _IS_REQUEST + """ AND bussinessRst = '0000'
+    AND regexp_matches(trim(chargefee), '^[+-]?[0.]*[1-9]')
+),
+dated AS (
+  SELECT DISTINCT phoneno, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS date
+  FROM paid WHERE phoneno <> '' AND regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+)"""
+
+WEEKLY_RECHARGE_RETENTION_SQL = "WITH " + _PAID + """,
+weeks AS (SELECT DISTINCT phoneno, CAST(date_trunc('week', date) AS DATE) AS week FROM dated),
+cohorts AS (SELECT week, min(week) OVER (PARTITION BY phoneno) AS cohort FROM weeks),
+counts AS (SELECT cohort, week, count(*)::BIGINT AS phones FROM cohorts GROUP BY ALL)
+SELECT strftime(cohort, '%Y%m%d') AS cohort_week, ((week - cohort) // 7)::INT AS weeks_later, phones,
+  phones / first(phones) OVER (PARTITION BY cohort ORDER BY week) AS share
+FROM counts"""
+
+# Exact counts; the report estimates them.
+ACTIVE_PHONES_SQL = "WITH " + _PAID + """,
+ranges AS (SELECT DISTINCT date AS last, unnest([1, 7, 30]) AS days FROM dated)
+SELECT strftime(last, '%Y%m%d') AS day, days, count(DISTINCT phoneno)::BIGINT AS phones
+FROM ranges JOIN dated ON date > last - days AND date <= last GROUP BY last, days"""
+
+PAYER_GROUPS_SQL = "WITH RECURSIVE " + _PAID + """,
+pairs AS (SELECT phoneno AS a, payPhoneNo AS b FROM paid WHERE phoneno <> '' AND payPhoneNo <> '' AND phoneno <> payPhoneNo),
+links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+reached AS (SELECT a AS phone, a AS other FROM links UNION SELECT r.phone, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT phone, min(other) AS group_id, count(*)::BIGINT AS group_size FROM reached GROUP BY phone"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.functions.expressions import console_line, money, sql_rate_text
 from chargewatch.functions.schema import DAY_LEN, HOUR_LEN, LOG_FIELDS, MINUTE_LEN, REPORT_FIELDS
-from chargewatch.operators import aggregates, board, latency, phones, quality, ranking
+from chargewatch.operators import activity, aggregates, board, latency, payers, phones, quality, ranking
 from chargewatch.operators.decode import (
     decode_log,
     landed_records,
@@ -93,11 +93,11 @@ def named_requests(log: DataFrame, province_lines: DataFrame, min_request_id_len
     return attach_province(requests(log, min_request_id_len), province_dimension(province_lines))
 
 
-def _decoded_requests(log: DataFrame) -> DataFrame:
+def _decoded_requests(log: DataFrame, *more_fields: str) -> DataFrame:
     """Decoded lines that may be recharge requests, with the phone number."""
     if is_landed_table(log):
         return landed_records(log)
-    return decode_log(request_lines(log), (*REPORT_FIELDS, "phoneno"))
+    return decode_log(request_lines(log), (*REPORT_FIELDS, "phoneno", *more_fields))
 
 
 def phone_recharge_frequency(log: DataFrame) -> DataFrame:
@@ -133,6 +133,21 @@ def failed_request_recovery(log: DataFrame, province_lines: DataFrame) -> DataFr
     return phones.recovered_failures(named)
 
 
+def paid_recharges(log: DataFrame) -> DataFrame:
+    """Successful recharges with a fee, as input for the reports on active numbers."""
+    return recharge_requests(_decoded_requests(log)).where("is_paid")
+
+
+def weekly_recharge_retention(log: DataFrame) -> DataFrame:
+    """Of the numbers that first recharged in a week, how many did so again in each later week."""
+    return activity.weekly_retention(paid_recharges(log))
+
+
+def payer_groups(log: DataFrame) -> DataFrame:
+    """Numbers linked by paying for each other's recharges, with their group and its size."""
+    return payers.linked_groups(payers.payer_links(_decoded_requests(log, "payPhoneNo")))
+
+
 # ---------------------------------------------------------------- failure reports
 
 def daily_failure_stats(log: DataFrame, province_lines: DataFrame) -> DataFrame:

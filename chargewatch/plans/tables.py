@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargewatch.functions.schema import BOARD_KEY, BOARD_SCHEMA, LOG_FIELDS, REPORT_FIELDS
+from chargewatch.operators import activity
 from chargewatch.operators.board import board_rows
 from chargewatch.operators.decode import decode_log
 from chargewatch.operators.provinces import province_dimension
@@ -175,6 +176,23 @@ def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_spikes(_log(spark, data_dir), _provinces(spark, data_dir))
 
 
+def weekly_recharge_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a week's new numbers recharge again in later weeks, to see whether customers stay."""
+    return reports.weekly_recharge_retention(_log(spark, data_dir))
+
+
+def active_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated numbers recharged in the last 1, 7 and 30 days, from stored daily summaries."""
+    path = scratch_path(spark, "daily-phones")
+    activity.write_daily_phones(reports.paid_recharges(_log(spark, data_dir)), path)
+    return activity.active_phones(activity.read_daily_phones(spark, path))
+
+
+def payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of numbers that pay for each other, to find households and resellers."""
+    return reports.payer_groups(_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------- latency
 
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,8 @@ CASES = {
     "recharge_attempt_sessions": (tables.recharge_attempt_sessions, sql.RECHARGE_ATTEMPT_SESSIONS_SQL),
     "failed_request_recovery": (tables.failed_request_recovery, sql.FAILED_REQUEST_RECOVERY_SQL),
     "failure_spikes": (tables.failure_spikes, sql.FAILURE_SPIKES_SQL),
+    "weekly_recharge_retention": (tables.weekly_recharge_retention, sql.WEEKLY_RECHARGE_RETENTION_SQL),
+    "payer_groups": (tables.payer_groups, sql.PAYER_GROUPS_SQL),
 }
 
 # Every report on the smallest scale and on the odd copy (nulls, repeated
