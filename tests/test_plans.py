@@ -22,10 +22,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_parsed_once(plan: str) -> None:
+    """One generator parses each line.
+
+    The three other parses stand in branches that only unusual lines take
+    (bare numbers, a line that closes the array around it).  A filter that was
+    pushed below the generator would repeat them.
+    """
+    assert plan.count("inline(array(from_json(") == 1
+    assert plan.count("from_json(") == 4
+
+
 def test_top_failing_provinces_plan(inputs):
     log, provinces = inputs
     plan = _plan(reports.top_failing_provinces(log, provinces))
-    assert plan.count("from_json(") == 1
+    assert_parsed_once(plan)
     assert "TakeOrderedAndProject" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "partial_count" in plan
@@ -36,7 +47,7 @@ def test_scan_reads_only_the_line(inputs):
     log, provinces = inputs
     plan = _plan(reports.minute_recharge_volume(log, provinces))
     assert "ReadSchema: struct<line:string>" in plan
-    assert plan.count("from_json(") == 1
+    assert_parsed_once(plan)
 
 
 def test_daily_ranking_limits_before_the_shuffle(inputs):
@@ -48,7 +59,7 @@ def test_daily_ranking_limits_before_the_shuffle(inputs):
 def test_day_filter_stays_next_to_the_parse(inputs):
     log, provinces = inputs
     plan = _plan(reports.top_failures_for_day(log, provinces, "20240315"))
-    assert plan.count("from_json(") == 1
+    assert_parsed_once(plan)
     assert "20240315" in plan
 
 
