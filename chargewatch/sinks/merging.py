@@ -13,6 +13,8 @@ reader that began earlier may still use them.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,14 +62,17 @@ def merge_landed(spark: SparkSession, root: str, last_batch: int, file_bytes: in
         F.ceil(F.sum("file_bytes") / F.lit(file_bytes)).alias("_wanted"),
         F.sum("unmerged").alias("unmerged"),
     )
-    due = days.where("unmerged > 0 AND files > _wanted").select("_day", "_wanted")
-    pieces = due.agg(F.sum("_wanted")).first()[0]
-    if not pieces:
+    due = days.where("unmerged > 0 AND files > _wanted").select("_day", "_wanted").collect()
+    if not due:
         return
-    piece = F.pmod(F.xxhash64("source_file", "line_no"), F.col("_wanted"))
+    # The pieces of all days are numbered on, so that each task writes one piece and reads no other's rows.
+    ends = list(accumulate(wanted for _, wanted in due))
+    numbered = [(day, wanted, end - wanted) for (day, wanted), end in zip(due, ends, strict=True)]
+    plan = spark.createDataFrame(numbered, "_day string, _wanted long, _first long")
+    piece = F.col("_first") + F.pmod(F.xxhash64("source_file", "line_no"), F.col("_wanted"))
     (
-        rows.join(due, "_day")
-        .repartition(pieces, "_day", piece)
+        rows.join(F.broadcast(plan), "_day")
+        .repartitionById(ends[-1], piece.cast("int"))
         .select(*LANDED_COLUMNS)
         .write.partitionBy("day")
         .parquet(merge_path(root, _next_number(spark, root), last_batch))

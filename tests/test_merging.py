@@ -42,6 +42,16 @@ def test_merged_days_hold_the_same_rows_in_one_file(spark, tmp_path):
     assert len(os.listdir(f"{root}/{MERGED}")) == 1
 
 
+def test_no_task_writes_more_than_one_merged_file(spark, tmp_path):
+    root, days = str(tmp_path), [f"202403{day:02d}" for day in range(1, 31)]
+    for number in range(2):
+        land_batch(batch(spark, number, days), root, number)
+    merge_landed(spark, root, last_batch=1)
+    written = [name for _, _, names in os.walk(f"{root}/{MERGED}") for name in names if name.startswith("part-")]
+    assert len(written) == len(days) + 1  # one more for the lines with an empty day or none, which share a folder
+    assert len({name.split("-")[1] for name in written}) == len(written)
+
+
 def test_replayed_and_later_batches_land_once(spark, tmp_path):
     root = str(tmp_path)
     for number in range(3):
