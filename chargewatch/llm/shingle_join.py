@@ -6,7 +6,7 @@ in tiles: one shingle of those first ones, one band of sizes.  Frequent
 shingles come last in the order, so a passage that many documents quote does
 not bring them together.  In a tile, bitmap signatures are compared first:
 every bit in which they differ stands for at least one shingle that only one
-of the two has, which bounds the overlap from above.  A short signature of 512
+of the two has, which bounds the overlap from above.  A short signature of 1024
 bits is checked when documents meet, a long one, with about two bits for each
 shingle, right after.  Pairs that pass are decided by intersecting their sorted
 shingle arrays.
@@ -33,7 +33,7 @@ from chargewatch.llm.shingles import shingle_sets
 from chargewatch.llm.staging import Workspace
 
 BLOCK_BYTES = 4 << 20
-SIGNATURE_WORDS = 8
+SIGNATURE_WORDS = 16
 SIGNATURE = [f"bits{i}" for i in range(SIGNATURE_WORDS)]
 # A shingle counts as frequent in more than this share of the documents, and in so many at least.
 FREQUENT, FEW = 1e-5, 8
