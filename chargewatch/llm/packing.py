@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,32 +30,6 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 4 << 20
 
-# A blank between white space (or at the end of the text) belongs to a longer
-# run, which is one unit for the tokenizer.
-_INNER_BLANK = re.compile(r"\s (?:\s|\Z)")
-
-
-class _PieceCache(dict):
-    """Token ids, as bytes, of a blank followed by a word.
-
-    The tokenizer never joins a word with the blank after it, so a text's ids
-    are those of its words, and frequent words are looked up, not encoded.
-    """
-
-    LIMIT = 200_000
-    LONGEST = 40
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= self.LONGEST:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[word] = ids
-        return ids
-
 
 def byte_pair_encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian unsigned 16-bit numbers."""
@@ -68,16 +41,8 @@ def byte_pair_encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
         "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
     )
 
-    def encode_whole(text: str) -> bytes:
-        return np.array(encoding.encode(text, allowed_special="all"), dtype="<u2").tobytes()
-
-    pieces = _PieceCache(encode_whole)
-
     def encode(text: str) -> bytes:
-        if _INNER_BLANK.search(text) or any(token in text for token in SPECIAL_TOKENS):
-            return encode_whole(text)
-        first, *rest = text.split(" ")
-        return encode_whole(first) + b"".join(map(pieces.__getitem__, rest))
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u2").tobytes()
 
     return encode
 
