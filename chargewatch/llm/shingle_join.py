@@ -12,9 +12,12 @@ shingle, right after.  Pairs that pass are decided by intersecting their sorted
 shingle arrays.
 
 Groups of near copies are not compared pair by pair.  Every document is first
-compared with one or two leaders of its tile.  Only members that are still in
-different components after that are compared with each other, so every link
-between different texts is either found or already implied by others.
+compared with one or two leaders of its tile.  One is the member with the fewest
+shingles that are rare everywhere: copies that were changed in different places
+resemble the text they were made from more than each other.  Only members that
+are still in different components after that are compared with each other, so
+every link between different texts is either found or already implied by others.
+Two such members mostly share many tiles and are taken in the first of them.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ FREQUENT, FEW = 1e-5, 8
 BITMAP_BITS = 27
 # Only shingles whose hash is in the lowest part can be among a document's first ones, unless most of its own are frequent.
 COUNTED = 0.35
+# So many of a document's first shingles tell whether two members have met in an earlier tile.
+REMEMBERED = 32
 
 
 def _frequent_shingles(docs: DataFrame, size: int, work: Workspace) -> Bitmap:
@@ -79,7 +84,7 @@ def _short_signatures(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, seen = frequent.value, set()
+        common, seen, limit = frequent.value, set(), np.uint64(int(COUNTED * 2**64))
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             found, ends = shingle_sets(block.column("text"), size)
             sizes = np.diff(ends, prepend=0)
@@ -87,7 +92,7 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
             nodes = np.diff(np.concatenate([np.zeros(1, np.uint64), sums])[ends], prepend=np.uint64(0)).view(np.int64)
             known = common.marked(found)
             bits = _short_signatures(found, sizes)
-            firsts, signatures = [], []
+            firsts, signatures, rare = [], [], []
             for node, n, end in zip(nodes.tolist(), sizes.tolist(), ends.tolist(), strict=True):
                 own, often = found[end - n : end], known[end - n : end]
                 first = own[:0]
@@ -96,6 +101,7 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
                     needed = n - -(-n * percent // 100) + 1
                     first = np.concatenate([own[~often], own[often]])[:needed]
                 firsts.append(first.view(np.int64))
+                rare.append(np.count_nonzero(~often & (own < limit)))
                 signatures.append(_signature(own, max(64, 1 << (2 * n - 1).bit_length())).tobytes() if n else None)
             if len(seen) > 1_000_000:
                 seen.clear()
@@ -106,11 +112,12 @@ def _profile(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordB
                     block.column("text_key"),
                     pa.array(sizes),
                     pa.array(nodes, mask=sizes == 0),
+                    pa.array(rare, type=pa.int64()),
                     *(pa.array(bits[:, i].view(np.int64)) for i in range(SIGNATURE_WORDS)),
                     pa.array(signatures, type=pa.binary()),
                     pa.ListArray.from_arrays(pa.array(edges, type=pa.int32()), pa.array(np.concatenate(firsts))),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "node", *SIGNATURE, "signature", "first"],
+                names=["doc_id", "text_key", "n_shingles", "node", "n_rare", *SIGNATURE, "signature", "first"],
             )
 
     return run
@@ -200,6 +207,28 @@ class _Verifier:
         return links
 
 
+def _pairs_apart(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a tile's members in different components that may link, from the first tile that both are in."""
+    # The smaller document of a pair must share one of even fewer first shingles.
+    early = (F.col("n_shingles") - F.col("before")) * (100 + percent) >= 2 * percent * F.col("n_shingles")
+    smaller = mixed.where(early).withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    x, y = smaller.alias("x"), mixed.alias("y")
+    ordered = F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")
+    met_before = F.arrays_overlap(F.slice("x.first", 1, F.col("x.before")), F.slice("y.first", 1, F.col("y.before")))
+    pairs = x.join(
+        y,
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.band") == F.col("y.band"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ordered
+        & _may_be_first(percent, "x", "y")
+        & _may_be_first(percent, "y", "x")
+        & _may_overlap(percent, "x", "y")
+        & ~met_before,
+    )
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
 def join_similar(
     docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -222,22 +251,27 @@ def join_similar(
     profiles = work.save(
         docs.mapInArrow(
             _profile(size, percent, frequent),
-            f"doc_id {id_type}, text_key long, n_shingles long, node long, {columns}, signature binary, first array<long>",
+            f"doc_id {id_type}, text_key long, n_shingles long, node long, n_rare long, {columns}, signature binary, first array<long>",
         ),
         "profiles",
     )
     of_node = [F.any_value(c).alias(c) for c in ("n_shingles", *SIGNATURE, "signature")]
     nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("source"), F.min("doc_id").alias("least_id"), *of_node
+        F.min(F.struct("doc_id", "text_key")).alias("source"),
+        F.min("doc_id").alias("least_id"),
+        F.max(F.slice("first", 1, REMEMBERED)).alias("first"),  # copies may have none
+        *of_node,
     )
-    nodes = work.save(nodes.select("node", "source.*", "least_id", "n_shingles", *SIGNATURE, "signature"), "nodes")
+    nodes = work.save(nodes.select("node", "source.*", "least_id", "first", "n_shingles", *SIGNATURE, "signature"), "nodes")
     verifier = _Verifier(docs, nodes, work, size, percent)
 
     tile = Window.partitionBy("shingle")
-    met = profiles.select("node", F.posexplode("first").alias("before", "shingle"))
-    met = met.withColumns({"low": F.min("node").over(tile), "high": F.max("node").over(tile)}).where("low != high")
+    met = profiles.select("node", "n_rare", F.posexplode("first").alias("before", "shingle"))
+    central = F.min(F.struct("n_rare", "node")).over(tile)["node"]
+    met = met.withColumns({"low": F.min("node").over(tile), "high": F.max("node").over(tile), "central": central})
+    met = met.where("low != high").select("shingle", "node", "before", "central", "high")
     met = work.save(met, "tiles")
-    leaders = met.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    leaders = met.select(F.col("node").alias("a"), F.explode(F.array("central", "high")).alias("b")).where("a != b")
     leaders = leaders.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     leaders = (
         leaders.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
@@ -253,23 +287,8 @@ def join_similar(
     placed = placed.withColumns({"low": F.min("component").over(tile), "high": F.max("component").over(tile)})
     ratio = float(np.log(100 / percent))
     mixed = placed.where("low != high").join(nodes, "node").withColumn("band", F.floor(F.log("n_shingles") / ratio))
-    mixed = work.save(mixed.select("shingle", "node", "before", "component", "band", "n_shingles", *SIGNATURE).distinct(), "mixed")
-    # The smaller document of a pair must share one of even fewer first shingles.
-    early = (F.col("n_shingles") - F.col("before")) * (100 + percent) >= 2 * percent * F.col("n_shingles")
-    smaller = mixed.where(early).withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
-    x, y = smaller.alias("x"), mixed.alias("y")
-    ordered = F.struct("x.n_shingles", "x.node") < F.struct("y.n_shingles", "y.node")
-    rest = x.join(
-        y,
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ordered
-        & _may_be_first(percent, "x", "y")
-        & _may_be_first(percent, "y", "x")
-        & _may_overlap(percent, "x", "y"),
-    )
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    mixed = work.save(mixed.select("shingle", "node", "before", "component", "band", "n_shingles", "first", *SIGNATURE).distinct(), "mixed")
+    rest = _pairs_apart(mixed, percent).distinct()
     more = verifier.links(rest, "rest")
     components = connected_components(groups.select("node", "component").union(more.select("a", "b")), work, "components")
 
