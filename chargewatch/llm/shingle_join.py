@@ -14,8 +14,8 @@ shingle arrays.
 Groups of near copies are not compared pair by pair.  Every document is first
 compared with one or two leaders of its tile.  One is the member with the fewest
 shingles that are rare everywhere: copies that were changed in different places
-resemble the text they were made from more than each other.  Only members that
-are still in different components after that are compared with each other, so
+resemble the text they were made from more than each other.  Only other members
+that are still in different components after that are compared with each other, so
 every link between different texts is either found or already implied by others.
 Two such members mostly share many tiles and are taken in the first of them.
 """
@@ -207,6 +207,38 @@ class _Verifier:
         return links
 
 
+def _with_leaders(met: DataFrame, percent: int) -> DataFrame:
+    """Members of tiles with two nodes or more, with the leaders that each may link to, and whether it leads itself.
+
+    A pair that links passes in the first tile that both are in.  So every pair
+    of a leader and a member is decided there or in an earlier tile.
+    """
+    tile = Window.partitionBy("shingle")
+    own = F.struct("node", "n_shingles", "before")
+    # Dealt out before the window adds its structs, as most rows are alone in their tile.
+    met = met.repartition("shingle").withColumns(
+        {
+            "own": own,
+            "low": F.min("node").over(tile),
+            "high": F.max(own).over(tile),
+            "central": F.min(F.struct("n_rare", "node", "n_shingles", "before")).over(tile),
+        }
+    )
+    possible = [
+        F.when(
+            (F.col("node") != F.col(f"{leader}.node"))
+            & _may_be_first(percent, "own", leader)
+            & _may_be_first(percent, leader, "own"),
+            F.col(f"{leader}.node"),
+        )
+        for leader in ("central", "high")
+    ]
+    leads = F.col("node").isin(F.col("central.node"), F.col("high.node"))
+    return met.where("low != high.node").select(
+        "shingle", "node", "before", F.array_compact(F.array(*possible)).alias("leaders"), leads.alias("leads")
+    )
+
+
 def _pairs_apart(mixed: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of a tile's members in different components that may link, from the first tile that both are in."""
     # The smaller document of a pair must share one of even fewer first shingles.
@@ -266,12 +298,9 @@ def join_similar(
     verifier = _Verifier(docs, nodes, work, size, percent)
 
     tile = Window.partitionBy("shingle")
-    met = profiles.select("node", "n_rare", F.posexplode("first").alias("before", "shingle"))
-    central = F.min(F.struct("n_rare", "node")).over(tile)["node"]
-    met = met.withColumns({"low": F.min("node").over(tile), "high": F.max("node").over(tile), "central": central})
-    met = met.where("low != high").select("shingle", "node", "before", "central", "high")
+    met = _with_leaders(profiles.select("node", "n_rare", "n_shingles", F.posexplode("first").alias("before", "shingle")), percent)
     met = work.save(met, "tiles")
-    leaders = met.select(F.col("node").alias("a"), F.explode(F.array("central", "high")).alias("b")).where("a != b")
+    leaders = met.select(F.col("node").alias("a"), F.explode("leaders").alias("b"))
     leaders = leaders.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     leaders = (
         leaders.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
@@ -282,12 +311,15 @@ def join_similar(
     links = verifier.links(leaders, "leaders")
     groups = connected_components(links, work, "groups")
 
-    # Tiles whose members are not all in one component yet.
-    placed = met.select("shingle", "node", "before").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Tiles whose members are not all in one component yet; pairs with a leader are decided.
+    placed = met.where("NOT leads").select("shingle", "node", "before").join(groups, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
     placed = placed.withColumns({"low": F.min("component").over(tile), "high": F.max("component").over(tile)})
     ratio = float(np.log(100 / percent))
-    mixed = placed.where("low != high").join(nodes, "node").withColumn("band", F.floor(F.log("n_shingles") / ratio))
-    mixed = work.save(mixed.select("shingle", "node", "before", "component", "band", "n_shingles", "first", *SIGNATURE).distinct(), "mixed")
+    # Repeated rows go before the signatures come, which are many times as wide.
+    mixed = placed.where("low != high").select("shingle", "node", "before", "component").distinct().join(nodes, "node")
+    mixed = mixed.withColumn("band", F.floor(F.log("n_shingles") / ratio))
+    mixed = work.save(mixed.select("shingle", "node", "before", "component", "band", "n_shingles", "first", *SIGNATURE), "mixed")
     rest = _pairs_apart(mixed, percent).distinct()
     more = verifier.links(rest, "rest")
     components = connected_components(groups.select("node", "component").union(more.select("a", "b")), work, "components")

@@ -45,3 +45,18 @@ def test_members_that_share_many_tiles_are_paired_once(spark):
     columns = ", ".join(f"{b} long" for b in shingle_join.SIGNATURE)
     schema = f"shingle long, node long, before int, component long, band long, n_shingles long, first array<long>, {columns}"
     assert shingle_join._pairs_apart(spark.createDataFrame(rows, schema), 80).collect() == [(1, 2)]
+
+
+def test_pairs_decided_with_a_leader_are_not_compared_again(spark, monkeypatch):
+    # Made-up texts: each two share half of their words, too little to link.
+    texts = [" ".join([f"p{i // 2}w{j}" for j in range(100)] + [f"t{i}w{j}" for j in range(100)]) for i in range(20)]
+    left, compare = [], shingle_join._pairs_apart
+
+    def counted(mixed, percent):
+        left.append(mixed.count())
+        return compare(mixed, percent)
+
+    monkeypatch.setattr(shingle_join, "_pairs_apart", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.doc_id == r.component_id for r in shingle_join.join_similar(docs).collect())
+    assert left == [0]
